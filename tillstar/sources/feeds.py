@@ -60,6 +60,8 @@ def read_export_csv(spark: SparkSession, paths: list[str], source_type: str) ->
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     df = reader.csv(paths)
     return df.withColumn("source_file", source_file_of())

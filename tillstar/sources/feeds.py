@@ -82,6 +82,20 @@ def read_line_exports(spark: SparkSession, root: str) -> DataFrame:
     return read_export_csv(spark, [f"{root.rstrip('/')}/*/{LINE_FILE}"], "pos_order_lines")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an under-partitioned scan over at least ``min_partitions`` tasks.
+
+    A feed stored as a few large row groups scans as a few tasks, and the
+    broadcast joins that follow would keep it there. Inputs that already scan
+    as enough partitions are returned unchanged, so large inputs pay nothing.
+    """
+    spark = df.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def read_feed_tables(
     spark: SparkSession,
     root: str,
@@ -94,7 +108,8 @@ def read_feed_tables(
 
     def load(name: str, schema) -> DataFrame:
         df = spark.read.parquet(f"{base}/{name}.parquet")
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.with_source_file(schema).fields])
+        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.with_source_file(schema).fields])
+        return spread(typed)
 
     return Feeds(
         catalog=load(catalog, schemas.CATALOG_FEED),

@@ -416,3 +416,22 @@ SELECT item_selection_id, min(export_date) AS first_export_date, max(export_date
        count(*)::BIGINT AS copies
 FROM stg_order_lines WHERE item_selection_id IS NOT NULL GROUP BY 1
 """
+
+VENDOR_MARGIN_TREND_SQL = _NV + f"""
+, m AS (
+  SELECT CAST(date_trunc('month', f.date_key) AS DATE) AS month, v.vendor_name,
+         CAST(sum(f.net_price) AS DECIMAL(38,2)) AS net_revenue, CAST(sum(f.margin_amount) AS DECIMAL(38,2)) AS total_margin
+  FROM nv f LEFT JOIN dim_vendor v ON f.vendor_key = v.vendor_key GROUP BY 1, 2
+), b AS (SELECT *, {_blend('total_margin', 'net_revenue')} AS blended_margin_pct FROM m)
+SELECT month, vendor_name, net_revenue, total_margin, blended_margin_pct,
+       lag(blended_margin_pct) OVER (PARTITION BY vendor_name ORDER BY month) AS previous_margin_pct,
+       blended_margin_pct - lag(blended_margin_pct) OVER (PARTITION BY vendor_name ORDER BY month) AS margin_pct_change
+FROM b
+"""
+
+BASKET_SIZES_SQL = _NV + """
+, o AS (SELECT order_id, count(DISTINCT item_id) AS basket_size, min(date_key) AS first_day FROM nv
+        WHERE order_id IS NOT NULL GROUP BY 1)
+SELECT CAST(date_trunc('month', first_day) AS DATE) AS month, basket_size::BIGINT AS basket_size, count(*)::BIGINT AS orders
+FROM o GROUP BY 1, 2
+"""

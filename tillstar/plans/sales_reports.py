@@ -580,3 +580,44 @@ def weekly_item_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecast the next four weeks' units per item from weekly non-void sales."""
     fact = non_void(context.warehouse(spark, root).fact_sales)
     return forecast.forecast_items(forecast.weekly_units(fact), horizon=4)
+
+
+def margin_trend(fact: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Monthly blended margin per vendor with the change from the vendor's previous month of sales."""
+    monthly = revenue_by_vendor_and_month(fact, vendors).withColumn(
+        "blended_margin_pct", rounded_ratio("total_margin", "net_revenue")
+    )
+    # One row per vendor and month: the partition is bounded by the number of months.
+    w = Window.partitionBy("vendor_name").orderBy("month")
+    prev = F.lag("blended_margin_pct").over(w)
+    return monthly.select(
+        "month",
+        "vendor_name",
+        "net_revenue",
+        "total_margin",
+        "blended_margin_pct",
+        prev.alias("previous_margin_pct"),
+        (F.col("blended_margin_pct") - prev).alias("margin_pct_change"),
+    )
+
+
+def vendor_margin_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month change in each vendor's blended margin, to spot cost increases not passed on."""
+    wh = context.warehouse(spark, root)
+    return margin_trend(wh.fact_sales, wh.dim_vendor)
+
+
+def basket_sizes(fact: DataFrame) -> DataFrame:
+    """Orders per month by number of distinct items (month of the order's first non-void line)."""
+    rows = non_void(fact).where(F.col("order_id").isNotNull())
+    per_order = rows.groupBy("order_id").agg(
+        F.countDistinct("item_id").alias("basket_size"), F.min("date_key").alias("first_day")
+    )
+    return per_order.groupBy(month_start("first_day").alias("month"), F.col("basket_size").cast("bigint")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders")
+    )
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How many distinct items orders hold, per month."""
+    return basket_sizes(context.warehouse(spark, root).fact_sales)

@@ -424,8 +424,9 @@ VENDOR_MARGIN_TREND_SQL = _NV + f"""
   FROM nv f LEFT JOIN dim_vendor v ON f.vendor_key = v.vendor_key GROUP BY 1, 2
 ), b AS (SELECT *, {_blend('total_margin', 'net_revenue')} AS blended_margin_pct FROM m)
 SELECT month, vendor_name, net_revenue, total_margin, blended_margin_pct,
-       lag(blended_margin_pct) OVER (PARTITION BY vendor_name ORDER BY month) AS previous_margin_pct,
-       blended_margin_pct - lag(blended_margin_pct) OVER (PARTITION BY vendor_name ORDER BY month) AS margin_pct_change
+       lag(blended_margin_pct) OVER (PARTITION BY vendor_name, month IS NULL ORDER BY month) AS previous_margin_pct,
+       blended_margin_pct - lag(blended_margin_pct) OVER (PARTITION BY vendor_name, month IS NULL ORDER BY month)
+         AS margin_pct_change
 FROM b
 """
 

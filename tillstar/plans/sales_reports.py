@@ -588,7 +588,8 @@ def margin_trend(fact: DataFrame, vendors: DataFrame) -> DataFrame:
         "blended_margin_pct", rounded_ratio("total_margin", "net_revenue")
     )
     # One row per vendor and month: the partition is bounded by the number of months.
-    w = Window.partitionBy("vendor_name").orderBy("month")
+    # Rows of unknown month form their own partition and have no previous month.
+    w = Window.partitionBy("vendor_name", F.col("month").isNull()).orderBy("month")
     prev = F.lag("blended_margin_pct").over(w)
     return monthly.select(
         "month",

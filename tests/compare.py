@@ -1,4 +1,4 @@
-"""Row-set comparison between Spark results and DuckDB reference results."""
+"""Row-set comparison between Spark results and results of equivalent DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -61,5 +61,5 @@ def assert_same_rows(spark_df, duck_rows, digits: int = 9, columns=None):
         missing = list((want - got).items())[:5]
         raise AssertionError(
             f"row sets differ: {sum(got.values())} vs {sum(want.values())} rows\n"
-            f"only in spark: {extra}\nonly in reference: {missing}"
+            f"only in spark: {extra}\nonly in SQL result: {missing}"
         )

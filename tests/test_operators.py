@@ -66,7 +66,7 @@ def test_connected_components_matches_union_find(spark):
     assert got == components_brute_force(edges)
 
 
-def holt_reference(values, horizon, alpha=0.3, beta=0.1, phi=0.9):
+def holt_by_hand(values, horizon, alpha=0.3, beta=0.1, phi=0.9):
     level = values[0]
     trend = values[1] - values[0] if len(values) > 1 else 0.0
     for y in values[1:]:
@@ -80,7 +80,7 @@ def holt_reference(values, horizon, alpha=0.3, beta=0.1, phi=0.9):
     return out
 
 
-def test_forecast_matches_reference_recursion(spark):
+def test_forecast_matches_recursion_by_hand(spark):
     import datetime as dt
 
     series = {"a": [3.0, 5.0, 4.0, 6.0, 8.0], "b": [10.0], "c": [0.0, 0.0, 9.0]}
@@ -95,7 +95,7 @@ def test_forecast_matches_reference_recursion(spark):
     for r in out.orderBy("item_id", "horizon").collect():
         got[r.item_id].append(r.forecast_units)
     for item, values in series.items():
-        assert got[item] == __import__("pytest").approx(holt_reference(values, 3))
+        assert got[item] == __import__("pytest").approx(holt_by_hand(values, 3))
 
 
 def test_weekly_units_fills_gaps_with_zero(spark):

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data checks."""
+"""Equivalent SQL (DuckDB dialect) for the data checks."""
 
 from tillstar.plans.checks import NOT_NULL, RELATIONSHIPS, UNIQUE
 from tillstar.plans.tables_sql import WAREHOUSE_CTES

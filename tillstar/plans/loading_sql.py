@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landing manifest and the loader.
+"""Equivalent SQL (DuckDB dialect) for the landing manifest and the loader.
 
 Statements read ``export_listing``, ``ingested_files`` and the feed tables.
 """

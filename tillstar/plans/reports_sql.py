@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales, catalog and line reports.
+"""Equivalent SQL (DuckDB dialect) for the sales, catalog and line reports.
 
 Each statement extends the warehouse CTEs of ``tables_sql`` and states, in
 plain SQL and without the Spark code's pre-aggregations, what the report holds.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the validation jobs."""
+"""Equivalent SQL (DuckDB dialect) for the validation jobs."""
 
 from tillstar.plans.tables_sql import DATE_RE, TS_FRACTION_RE, TS_RE
 

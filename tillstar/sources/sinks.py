@@ -2,9 +2,11 @@
 
 * ``store_table`` fully replaces an unpartitioned table and returns it read back,
   which also cuts the lineage of everything that produced it.
-* ``store_partitioned`` lays a table out by a partition column, range-partitioned
-  on (partition, cluster, tiebreak) so that a hot day is split across several
-  writers and rows inside each file are clustered for row-group skipping.
+* ``store_partitioned`` lays a table out by a partition column. A rebalance on
+  the partition column lets adaptive execution split a hot day across several
+  writers and merge small days, without the sampling pass (and second
+  computation of the input) that range partitioning needs; rows inside each
+  file are sorted by the cluster columns for row-group skipping.
 * ``replace_partitions`` rewrites only the named partitions of a stored table;
   a partition that ends up with no rows is overwritten with an empty file set.
 
@@ -38,8 +40,7 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def _layout(df: DataFrame, partition: str, cluster: Sequence[str]) -> DataFrame:
-    keys = [partition, *cluster]
-    return df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(*keys)
+    return df.hint("rebalance", partition).sortWithinPartitions(partition, *cluster)
 
 
 def store_partitioned(

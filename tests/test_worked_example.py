@@ -74,3 +74,22 @@ def test_exactly_four_checks_fail(spark):
         "no_negative_net_price",
         "margin_pct_within_bounds",
     }
+
+
+def test_blended_margin_is_ratio_of_sums(spark):
+    wh = models.build_warehouse(spark, worked_feeds(spark))
+    got = {r.date_key: r.blended_margin_pct for r in models.blended_margin(wh.fact_sales, ["date_key"]).collect()}
+    # 02-28: margin 13 on net 23; 03-01: margin 7 - 10 + 5 - 7 on net 12 + 0 + 8 - 1.
+    assert got[d("2026-02-28")] == 0.5652
+    assert got[d("2026-03-01")] == round(-5 / 19, 4)
+    assert got[d("2026-01-15")] is None
+
+
+def test_materialize_as_view_and_table(spark, scratch):
+    from tillstar.sources import sinks
+
+    wh = models.build_warehouse(spark, worked_feeds(spark))
+    sinks.materialize(wh.dim_vendor, "vendors_view", "view")
+    assert spark.table("vendors_view").count() == 2
+    stored = sinks.materialize(wh.dim_vendor, "dim_vendor", "table", scratch)
+    assert stored.count() == 2

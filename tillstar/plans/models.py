@@ -120,10 +120,20 @@ def enriched_lines(
     return joins.as_of_join(with_voids, versions, key="item_id", at="export_date")
 
 
+def line_margins(cost: str = "v_cost", qty: str = "qty", net: str = "net_price"):
+    """(extended_cost, margin_amount, margin_pct) of a line as column expressions.
+
+    Extended cost is unit cost times quantity, margin is net minus extended cost,
+    and the ratio is margin over net to four places, NULL when net is 0.
+    """
+    extended_cost = (F.col(cost) * F.col(qty)).cast(LINE_AMOUNT)
+    margin = (F.col(net) - extended_cost).cast(LINE_AMOUNT)
+    return extended_cost, margin, rounded_ratio(margin, net)
+
+
 def fact_from_enriched(enriched: DataFrame) -> DataFrame:
     """The 17 fact columns from enriched lines: keys, money, cost and margin."""
-    extended_cost = (F.col("v_cost") * F.col("qty")).cast(LINE_AMOUNT)
-    margin = (F.col("net_price") - extended_cost).cast(LINE_AMOUNT)
+    extended_cost, margin, margin_pct = line_margins()
     return enriched.select(
         surrogate_key("item_selection_id").alias("sales_key"),
         "item_selection_id",
@@ -140,7 +150,7 @@ def fact_from_enriched(enriched: DataFrame) -> DataFrame:
         "net_price",
         extended_cost.alias("extended_cost"),
         margin.alias("margin_amount"),
-        rounded_ratio(margin, "net_price").alias("margin_pct"),
+        margin_pct.alias("margin_pct"),
         "is_voided",
     )
 
@@ -157,6 +167,18 @@ def non_void(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("is_voided") == F.lit(False))
 
 
+def blended_margin(fact: DataFrame, by: list[str]) -> DataFrame:
+    """Net revenue, margin and blended margin ratio of non-void lines per group.
+
+    The ratio is total margin over total net revenue, not an average of line
+    ratios; lines without a margin still count in the revenue.
+    """
+    out = non_void(fact).groupBy(*by).agg(
+        F.sum("net_price").cast(TOTAL).alias("net_revenue"), F.sum("margin_amount").cast(TOTAL).alias("total_margin")
+    )
+    return out.withColumn("blended_margin_pct", rounded_ratio("total_margin", "net_revenue"))
+
+
 def daily_sales_summary(fact: DataFrame, categories: DataFrame) -> DataFrame:
     """Non-void lines by date, category group and category.
 

@@ -28,6 +28,16 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}.parquet"
 
 
+def materialize(df: DataFrame, name: str, kind: str = "table", warehouse: str | None = None) -> DataFrame:
+    """Publish a model as a temporary view (lazy, recomputed on use) or as a fully replaced table."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind != "table" or warehouse is None:
+        raise ValueError("kind must be 'view', or 'table' with a warehouse folder")
+    return store_table(df, table_path(warehouse, name))
+
+
 def store_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)

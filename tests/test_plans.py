@@ -63,3 +63,20 @@ def test_check_suite_has_41_rows(spark, sf0001):
     feeds = context.feeds(spark, sf0001)
     report = checks.check_suite(feeds, models.build_warehouse(spark, feeds))
     assert report.count() == 41
+
+
+def test_keyed_replace_prunes_stored_rows_by_id_range(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tillstar.sources import sinks
+
+    schema = "item_selection_id string, sales_key string, date_key date, v int"
+    rows = [(f"SEL-{n:04d}", f"k{n}", dt.date(2026, 1, 1 + n // 10), n) for n in range(60)]
+    df = spark.createDataFrame(rows, schema)
+    path = f"{scratch}/t"
+    sinks.store_partitioned(df, path, "date_key", cluster=("item_selection_id",))
+    stored = spark.read.parquet(path)
+    pruned = stored.where(F.col("item_selection_id").between("SEL-0050", "SEL-0059"))
+    assert "PushedFilters: [IsNotNull(item_selection_id), GreaterThanOrEqual(item_selection_id,SEL-0050)" in plan_text(pruned)

@@ -9,7 +9,6 @@ Every function here returns a lazy DataFrame; storing is the caller's choice
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,23 +208,73 @@ def daily_sales_summary(fact: DataFrame, categories: DataFrame) -> DataFrame:
     return summary.withColumn("blended_margin_pct", rounded_ratio("total_margin", "net_revenue"))
 
 
-@dataclass
 class Warehouse:
-    """Every table of the warehouse, as DataFrames."""
-
-    stg_item_snapshots: DataFrame
-    stg_orders: DataFrame
-    stg_order_lines: DataFrame
-    dim_item_history: DataFrame
-    dim_item: DataFrame
-    dim_vendor: DataFrame
-    dim_category: DataFrame
-    dim_date: DataFrame
-    fact_sales: DataFrame
-    fact_daily_sales_summary: DataFrame
+    """Every table of the warehouse, as DataFrames built on first use.
+
+    Tables can be given explicitly (for instance the stored copies); any table
+    not given is derived from the feeds when it is first read, so a job pays
+    only for the tables it touches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession | None = None,
+        feeds: Feeds | None = None,
+        start: dt.date = CALENDAR_START,
+        end: dt.date = CALENDAR_END,
+        **tables: DataFrame,
+    ):
+        unknown = set(tables) - set(TABLE_ORDER)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._spark, self._feeds, self._start, self._end = spark, feeds, start, end
+        self._tables: dict[str, DataFrame] = dict(tables)
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._build(name)
+        return self._tables[name]
+
+    def _build(self, name: str) -> DataFrame:
+        if self._feeds is None and name != "dim_date":
+            raise ValueError(f"{name} was not given and there are no feeds to build it from")
+        if name == "stg_item_snapshots":
+            return staging.stage_item_snapshots(self._feeds.catalog)
+        if name == "stg_orders":
+            return staging.stage_orders(self._feeds.orders)
+        if name == "stg_order_lines":
+            return staging.stage_order_lines(self._feeds.lines)
+        if name == "dim_item_history":
+            return dim_item_history(self.stg_item_snapshots)
+        if name == "dim_item":
+            return dim_item(self.dim_item_history)
+        if name == "dim_vendor":
+            return dim_vendor(self.stg_item_snapshots)
+        if name == "dim_category":
+            return dim_category(self.stg_item_snapshots)
+        if name == "dim_date":
+            return dim_date(self._spark, self._start, self._end)
+        if name == "fact_sales":
+            return fact_sales(
+                self.stg_order_lines, self.stg_orders, self.dim_item_history, self.dim_vendor, self.dim_category
+            )
+        if name == "fact_daily_sales_summary":
+            return daily_sales_summary(self.fact_sales, self.dim_category)
+        raise KeyError(name)
+
+    stg_item_snapshots = property(lambda self: self._get("stg_item_snapshots"))
+    stg_orders = property(lambda self: self._get("stg_orders"))
+    stg_order_lines = property(lambda self: self._get("stg_order_lines"))
+    dim_item_history = property(lambda self: self._get("dim_item_history"))
+    dim_item = property(lambda self: self._get("dim_item"))
+    dim_vendor = property(lambda self: self._get("dim_vendor"))
+    dim_category = property(lambda self: self._get("dim_category"))
+    dim_date = property(lambda self: self._get("dim_date"))
+    fact_sales = property(lambda self: self._get("fact_sales"))
+    fact_daily_sales_summary = property(lambda self: self._get("fact_daily_sales_summary"))
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: self._get(name) for name in TABLE_ORDER}
 
 
 TABLE_ORDER = [
@@ -246,22 +295,4 @@ def build_warehouse(
     spark: SparkSession, feeds: Feeds, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
 ) -> Warehouse:
     """All tables, lazily, in dependency order."""
-    snaps = staging.stage_item_snapshots(feeds.catalog)
-    orders = staging.stage_orders(feeds.orders)
-    lines = staging.stage_order_lines(feeds.lines)
-    history = dim_item_history(snaps)
-    vendors = dim_vendor(snaps)
-    categories = dim_category(snaps)
-    fact = fact_sales(lines, orders, history, vendors, categories)
-    return Warehouse(
-        stg_item_snapshots=snaps,
-        stg_orders=orders,
-        stg_order_lines=lines,
-        dim_item_history=history,
-        dim_item=dim_item(history),
-        dim_vendor=vendors,
-        dim_category=categories,
-        dim_date=dim_date(spark, start, end),
-        fact_sales=fact,
-        fact_daily_sales_summary=daily_sales_summary(fact, categories),
-    )
+    return Warehouse(spark, feeds, start, end)

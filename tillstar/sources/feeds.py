@@ -102,20 +102,34 @@ def read_feed_tables(
     catalog: str = "catalog_exports",
     orders: str = "pos_orders",
     lines: str = "pos_order_lines",
-) -> Feeds:
+) -> "StoredFeeds":
     """Feeds stored as Parquet tables ``<root>/<name>.parquet`` (or a partitioned folder)."""
-    base = root.rstrip("/")
+    return StoredFeeds(spark, root.rstrip("/"), catalog, orders, lines)
 
-    def load(name: str, schema) -> DataFrame:
-        df = spark.read.parquet(f"{base}/{name}.parquet")
-        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.with_source_file(schema).fields])
-        return spread(typed)
 
-    return Feeds(
-        catalog=load(catalog, schemas.CATALOG_FEED),
-        orders=load(orders, schemas.ORDER_FEED),
-        lines=load(lines, schemas.LINE_FEED),
-    )
+class StoredFeeds:
+    """Feeds stored as Parquet tables, each read on first use."""
+
+    def __init__(self, spark: SparkSession, base: str, catalog: str, orders: str, lines: str):
+        self._spark, self._base = spark, base
+        self._names = {"catalog": (catalog, schemas.CATALOG_FEED), "orders": (orders, schemas.ORDER_FEED),
+                       "lines": (lines, schemas.LINE_FEED)}
+        self._frames: dict[str, DataFrame] = {}
+
+    def _load(self, role: str) -> DataFrame:
+        if role not in self._frames:
+            name, schema = self._names[role]
+            df = self._spark.read.parquet(f"{self._base}/{name}.parquet")
+            typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.with_source_file(schema).fields])
+            self._frames[role] = spread(typed)
+        return self._frames[role]
+
+    catalog = property(lambda self: self._load("catalog"))
+    orders = property(lambda self: self._load("orders"))
+    lines = property(lambda self: self._load("lines"))
+
+    def by_type(self, source_type: str) -> DataFrame:
+        return {"item_snapshots": self.catalog, "pos_orders": self.orders, "pos_order_lines": self.lines}[source_type]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -80,3 +80,16 @@ def test_keyed_replace_prunes_stored_rows_by_id_range(spark, scratch):
     stored = spark.read.parquet(path)
     pruned = stored.where(F.col("item_selection_id").between("SEL-0050", "SEL-0059"))
     assert "PushedFilters: [IsNotNull(item_selection_id), GreaterThanOrEqual(item_selection_id,SEL-0050)" in plan_text(pruned)
+
+
+def test_plans_without_broadcast_use_sort_merge_joins(spark, sf0001):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wh = context.warehouse(spark, sf0001)
+        for df in (wh.fact_sales, quality.check_no_overlap(wh.dim_item_history), wh.fact_daily_sales_summary):
+            df.collect()
+            assert_no_slow_operators(df)
+            assert "SortMergeJoin" in plan_text(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -93,3 +93,20 @@ def test_plans_without_broadcast_use_sort_merge_joins(spark, sf0001):
             assert "SortMergeJoin" in plan_text(df)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_stable_warehouse_folder_is_replaced_on_rerun(spark, sf0001, scratch):
+    from tillstar.plans import tables, validation
+    from tillstar.plans.context import WAREHOUSE_CONF
+
+    spark.conf.set(WAREHOUSE_CONF, scratch)
+    try:
+        first = tables.build_dim_item_history(spark, sf0001).count()
+        assert tables.build_dim_item_history(spark, sf0001).count() == first
+        counts = {r.table_name: r.row_count for r in tables.build_models(spark, sf0001).collect()}
+        assert counts["dim_item_history"] == first
+        lines = validation.validate_order_lines(spark, sf0001).count()
+        validation.validate_orders(spark, sf0001).count()
+        assert validation.validate_order_lines(spark, sf0001).count() == lines
+    finally:
+        spark.conf.unset(WAREHOUSE_CONF)

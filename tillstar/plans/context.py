@@ -20,6 +20,17 @@ def warehouse(spark: SparkSession, root: str) -> Warehouse:
     return build_warehouse(spark, feeds(spark, root))
 
 
-def run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh folder for the tables one job run stores."""
+WAREHOUSE_CONF = "tillstar.warehouse.dir"
+
+
+def run_folder(spark: SparkSession, label: str, fresh: bool = False) -> str:
+    """The folder a job stores its tables in.
+
+    With ``tillstar.warehouse.dir`` set, that folder: every run replaces the
+    tables it builds there. Otherwise, or with ``fresh``, a new folder below the
+    checkpoint folder, so runs never see each other's tables.
+    """
+    stable = spark.conf.get(WAREHOUSE_CONF, None)
+    if stable and not fresh:
+        return stable
     return session.fresh_dir(spark, label)

@@ -18,9 +18,10 @@ from tillstar.sources import sinks
 
 def _validate(tagged: DataFrame, keep: Sequence[str], label: str, spark: SparkSession) -> DataFrame:
     folder = context.run_folder(spark, label)
-    stored = sinks.store_table(tagged, sinks.table_path(folder, "tagged"))
-    sinks.store_table(validation.clean_rows(stored), sinks.table_path(folder, "clean"))
-    return sinks.store_table(validation.quarantine_rows(stored, keep), sinks.table_path(folder, "quarantine"))
+    prefix = label.replace("-", "_")
+    stored = sinks.store_table(tagged, sinks.table_path(folder, f"{prefix}_tagged"))
+    sinks.store_table(validation.clean_rows(stored), sinks.table_path(folder, f"{prefix}_clean"))
+    return sinks.store_table(validation.quarantine_rows(stored, keep), sinks.table_path(folder, f"{prefix}_quarantine"))
 
 
 def validate_order_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import decontamination, hash_ring, language_id, line_dedup, lm_scoring, packing, shingle_join, vector_dedup
+from tillstar.llm import decontamination, hash_ring, language_id, line_dedup, lm_scoring, packing, repeated_bytes, shingle_join, vector_dedup
 from tillstar.llm.text_arrays import held_out
 
 
@@ -65,3 +65,10 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, with lines that others had before taken out."""
     return line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 100 bytes or more of earlier text, and a digest of the rest."""
+    cut = repeated_bytes.remove_repeats(_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -102,7 +102,7 @@ def test_weekly_units_fills_gaps_with_zero(spark):
     import datetime as dt
 
     sales = spark.createDataFrame(
-        [("a", dt.date(2026, 1, 5), 2), ("a", dt.date(2026, 1, 21), 3), ("b", dt.date(2026, 1, 20), 1)],
+        [("a", dt.date(2026, 1, 5), 2), ("a", dt.date(2026, 1, 25), 3), ("b", dt.date(2026, 1, 20), 1)],
         "item_id string, date_key date, qty int",
     )
     got = sorted((r.item_id, r.week_start.isoformat(), r.units) for r in forecast.weekly_units(sales).collect())

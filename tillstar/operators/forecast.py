@@ -17,14 +17,25 @@ floored at zero.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def weekly_units(sales: DataFrame, item: str = "item_id", day: str = "date_key", qty: str = "qty") -> DataFrame:
-    """(item, week_start, units) for every week from the item's first sale to the last week of data."""
+    """(item, week_start, units) for every whole week from the item's first sale to the end of the data.
+
+    Weeks that the data covers only in part, at its beginning or end, are left out.
+    """
+    sales = sales.where(F.col(item).isNotNull() & F.col(day).isNotNull())
+    first, last = sales.agg(F.min(day), F.max(day)).first()
+    if first is not None:
+        first += dt.timedelta(days=-first.weekday() % 7)
+        last -= dt.timedelta(days=(last.weekday() + 1) % 7)
+        sales = sales.where(F.col(day).between(F.lit(first), F.lit(last)))
     weekly = (
-        sales.where(F.col(item).isNotNull() & F.col(day).isNotNull())
+        sales
         .groupBy(item, F.date_trunc("week", F.col(day)).cast("date").alias("week_start"))
         .agg(F.sum(qty).cast("double").alias("units"))
     )

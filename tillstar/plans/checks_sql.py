@@ -36,21 +36,15 @@ ORPHANS_SQL = WAREHOUSE_CTES + "\nUNION ALL\n".join(
     for ct, cc, pt, pc in RELATIONSHIPS
 )
 
-_VERSIONS = """
-, versions AS (
-  SELECT item_id, item_history_key, valid_from, coalesce(valid_to, DATE '9999-12-31') AS valid_to_bounded
+# Versions that begin before all earlier ones of their item have ended.
+_EARLY_VERSIONS = """
+SELECT count(*) FROM (
+  SELECT valid_from, max(coalesce(valid_to, DATE '9999-12-31')) OVER earlier AS busy_until
   FROM dim_item_history WHERE item_id IS NOT NULL
-),
-overlap_pairs AS (
-  SELECT a.item_id, a.item_history_key AS a_key, a.valid_from AS a_valid_from, a.valid_to_bounded AS a_valid_to,
-         b.item_history_key AS b_key, b.valid_from AS b_valid_from
-  FROM versions a JOIN versions b
-    ON a.item_id = b.item_id AND a.valid_from < b.valid_from AND b.valid_from < a.valid_to_bounded
-)
+  WINDOW earlier AS (PARTITION BY item_id ORDER BY valid_from RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+) WHERE valid_from < busy_until
 """
 
-OVERLAPPING_VERSIONS_SQL = WAREHOUSE_CTES + _VERSIONS + "SELECT * FROM overlap_pairs"
-
 _BOUNDS = """
 , margin_out AS (
   SELECT sales_key, item_selection_id, date_key, net_price, margin_amount, margin_pct FROM fact_sales
@@ -91,7 +85,7 @@ _REPORT_PARTS = (
         for ct, cc, pt, pc in RELATIONSHIPS
     ]
     + [
-        _failures("no_overlapping_versions", "SELECT count(*) FROM overlap_pairs"),
+        _failures("no_overlapping_versions", _EARLY_VERSIONS),
         _failures("margin_pct_within_bounds", "SELECT count(*) FROM margin_out"),
         _failures("no_negative_net_price", "SELECT count(*) FROM negative_net"),
     ]
@@ -99,7 +93,6 @@ _REPORT_PARTS = (
 
 CHECK_REPORT_SQL = (
     WAREHOUSE_CTES
-    + _VERSIONS
     + _BOUNDS
     + ", report AS (\n"
     + "\nUNION ALL\n".join(_REPORT_PARTS)

@@ -62,6 +62,8 @@ def read_export_csv(spark: SparkSession, paths: list[str], source_type: str) ->
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .option("multiLine", True)
     )
     df = reader.csv(paths)
     return df.withColumn("source_file", source_file_of())
@@ -82,20 +84,6 @@ def read_line_exports(spark: SparkSession, root: str) -> DataFrame:
     return read_export_csv(spark, [f"{root.rstrip('/')}/*/{LINE_FILE}"], "pos_order_lines")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an under-partitioned scan over at least ``min_partitions`` tasks.
-
-    A feed stored as a few large row groups scans as a few tasks, and the
-    broadcast joins that follow would keep it there. Inputs that already scan
-    as enough partitions are returned unchanged, so large inputs pay nothing.
-    """
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
-
-
 def read_feed_tables(
     spark: SparkSession,
     root: str,
@@ -121,7 +109,7 @@ class StoredFeeds:
             name, schema = self._names[role]
             df = self._spark.read.parquet(f"{self._base}/{name}.parquet")
             typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.with_source_file(schema).fields])
-            self._frames[role] = spread(typed)
+            self._frames[role] = typed
         return self._frames[role]
 
     catalog = property(lambda self: self._load("catalog"))

@@ -44,6 +44,23 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
     return read_stored(df.sparkSession, path, df.schema)
 
 
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest completely written version below ``path``."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    done = [n for n in names if n.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))]
+    return f"{path}/{max(done)}" if done else None
+
+
+def store_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new version below ``path``; a crash leaves the version before as the newest."""
+    last = newest_version(df.sparkSession, path)
+    number = int(last.rsplit("/v", 1)[1]) + 1 if last else 1
+    return store_table(df, f"{path}/v{number:010d}")
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table back with its declared schema and column order."""
     return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])

@@ -83,9 +83,9 @@ def _repeated_anchors(rows: DataFrame) -> DataFrame:
             order = order[np.r_[False, same] | np.r_[same, False]]
             order = order[np.lexsort((hashes[order], owners[order]))]
             hashes, owners = hashes[order], owners[order]
-            first = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]]) if len(owners) else []
-            packed = [hashes[a:b].tobytes() for a, b in zip(first, np.r_[first[1:], len(owners)].astype(int), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(owners[first] if len(owners) else owners), pa.array(packed, pa.binary())], names=["owner", "anchors"])
+            first = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]][: len(owners)])
+            packed = [x.tobytes() for x in np.split(hashes, first[1:])] if len(first) else []
+            yield pa.RecordBatch.from_arrays([pa.array(owners[first]), pa.array(packed, pa.binary())], names=["owner", "anchors"])
 
     sent = rows.mapInArrow(read, "part int, packet binary")
     return to_ranges(sent, ranges).mapInArrow(count, "owner long, anchors binary").groupBy("owner").agg(F.collect_list("anchors").alias("anchors"))

@@ -160,9 +160,7 @@ def score_texts(docs: DataFrame, training: str, known: Vocabulary, key: str = "d
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for batch in batches:
-            texts = batch.filter(batch.column("packet").is_null())
-            nothing = [pa.nulls(texts.num_rows, kind) for kind in (pa.int64(), pa.float64(), pa.float64())]
-            yield pa.RecordBatch.from_arrays([*texts.columns[1:5], *nothing], names=names)
+            yield batch.filter(batch.column("packet").is_null())
             packets = batch.filter(batch.column("packet").is_valid())
             for first, trained, packet in zip(*(packets.column(c) for c in ("row", "training", "packet")), strict=True):
                 hashes, before, offsets = unpack(packet.as_buffer(), np.uint64, np.uint16, np.uint16)
@@ -179,16 +177,30 @@ def score_texts(docs: DataFrame, training: str, known: Vocabulary, key: str = "d
         at = np.minimum(np.searchsorted(kind, hashes), max(len(kind) - 1, 0))
         plain = np.log10(np.where(is_known, count[at] if len(kind) else 0, 0) + 0.5)
         ids, owner = np.unique(owners, return_inverse=True)
-        nothing = [pa.nulls(len(ids), kind) for kind in (id_arrow, pa.bool_(), pa.int64())]
         sums = np.bincount(owner, is_known).astype(np.int64), np.bincount(owner, plain), np.bincount(owner, score)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), *nothing, *map(pa.array, sums)], names=names)
+        packets = list(pack((ids % ranges).astype(np.uint16), ids, *sums))
+        yield some(len(packets), part=pa.array([p for p, _ in packets], pa.int32()), packet=pa.array([p for _, p in packets], pa.binary()))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, found = [], []
+        for batch in batches:
+            texts.append(batch.filter(batch.column("packet").is_null()))
+            found += [unpack(p.as_buffer(), np.int64, np.int64, np.float64, np.float64) for p in batch.column("packet") if p.is_valid]
+        if not texts or not found:
+            return
+        rows, *sums = (np.concatenate(x) for x in zip(*found, strict=True))
+        rows, owner = np.unique(rows, return_inverse=True)
+        sums = [np.bincount(owner, x) for x in sums]
+        for batch in texts:
+            at = np.searchsorted(rows, batch.column("row").to_numpy())
+            columns = [*batch.columns[2:5], pa.array(sums[0][at].astype(np.int64)), pa.array(sums[1][at]), pa.array(sums[2][at])]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "training", "n_tokens", "known", "base", "model"])
 
     known_tokens = known.tokens
     unknown = float(np.log10(max(DISCOUNT * known.kinds, DISCOUNT) / max(known.tokens, 1)))
-    names = ["row", "id", "training", "n_tokens", "known", "base", "model"]
-    sent = rows.mapInArrow(read, f"part int, {per_text}, packet binary")
-    shares = to_ranges(sent, ranges).mapInArrow(look_up, f"{per_text}, known long, base double, model double")
-    per_row = shares.groupBy("row").agg(*[F.max(c).alias(c) for c in names[1:4]], *[F.sum(c).alias(c) for c in names[4:]])
+    packets = f"part int, {per_text}, packet binary"
+    looked_up = to_ranges(rows.mapInArrow(read, packets), ranges).mapInArrow(look_up, packets)
+    per_row = to_ranges(looked_up, ranges).mapInArrow(add_up, f"{per_text.removeprefix('row long, ')}, known long, base double, model double")
     base_all = float(np.log10(known.tokens + 0.5 * (known.kinds + 1)))
     return per_row.select(
         F.col("id").alias(key),

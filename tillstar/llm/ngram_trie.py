@@ -46,16 +46,15 @@ class Level:
         high = np.where(inside, high, np.uint64(0)).astype(np.int64)
         low = (shifted & np.uint64((1 << self.bits) - 1)).astype(self.low.dtype)
         at, end = self.below[high].astype(np.int64), self.below[high + 1].astype(np.int64)
-        found = np.full(len(keys), -1, dtype=np.int64)
-        left = np.flatnonzero(inside & (at < end))
-        while len(left):
-            value = self.low[at[left]]
-            hit = value == low[left]
-            found[left[hit]] = at[left[hit]]
-            left = left[value < low[left]]
-            at[left] += 1
-            left = left[at[left] < end[left]]
-        return found
+        end = np.where(inside, end, at)
+        last = end
+        while (at < end).any():  # halve all ranges at once
+            middle = (at + end) // 2
+            above = (at < end) & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
+            at, end = np.where(above, middle + 1, at), np.where(above, end, np.where(at < end, middle, end))
+        hit = at < last
+        hit[hit] = self.low[at[hit]] == low[hit]
+        return np.where(hit, at, -1)
 
     def log10(self, index: np.ndarray) -> np.ndarray:
         return self.prob[index] * -_STEP

@@ -8,23 +8,67 @@ the pairs between these groups compared, so no link between groups is missed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.graph import link_components
 
 
-def similar_groups(meet: DataFrame, verify: Callable[[DataFrame], DataFrame], possible: Column) -> DataFrame:
+def _pairs_between(rows: DataFrame, ratio: float) -> DataFrame:
+    """Pairs (a, b) of items in one bucket that have different components and sizes n within ``ratio``.
+
+    Similar items meet in many buckets, so each task drops what it found before.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        bucket, item, n, component = (table[c].to_numpy() for c in ("bucket", "item", "n", "component"))
+        order = np.lexsort((n, bucket))
+        bucket, item, n, component = bucket[order], item[order], n[order], component[order]
+        end = np.searchsorted(bucket, bucket, side="right")
+        left, step, held = np.arange(len(bucket)), 0, 0
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        while len(left):
+            step += 1
+            left = left[left + step < end[left]]
+            left = left[n[left] >= ratio * n[left + step]]
+            a, b = left, left + step
+            apart = component[a] != component[b]
+            a, b = a[apart], b[apart]
+            found.append(np.column_stack([np.minimum(item[a], item[b]), np.maximum(item[a], item[b])]))
+            held += len(a)
+            if held > 1_000_000:
+                found = [_distinct(found)]
+                held = len(found[0]) // 2
+        pairs = _distinct(found)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    return rows.repartition("bucket").mapInArrow(read, "a long, b long").distinct()
+
+
+def _distinct(pairs: list[np.ndarray]) -> np.ndarray:
+    pairs = np.concatenate(pairs)
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    return pairs[np.r_[True, (pairs[1:] != pairs[:-1]).any(axis=1)]] if len(pairs) else pairs
+
+
+def similar_groups(meet: DataFrame, verify: Callable[[DataFrame], DataFrame], ratio: float) -> DataFrame:
     """(item, component) for items linked to others; component = the smallest item reachable.
 
-    ``meet`` has rows (bucket, item, n) and is read several times. ``verify``
-    takes distinct pairs (a, b) and returns those that are similar; ``possible``
-    is a condition on the columns n and m, the sizes n of two items, without
-    which they cannot be.
+    ``meet`` has rows (bucket, item, n, odd) and is read several times; a bucket's
+    item with the smallest ``odd`` is the one that the others are compared with.
+    ``verify`` takes distinct pairs (a, b) and returns those that are similar.
+    Items whose sizes n differ by more than ``ratio`` are known not to be.
     """
-    centre = meet.groupBy("bucket").agg(F.min(F.struct("n", "item")).alias("c"), F.count("*").alias("k")).where("k > 1")
+    possible = F.least("n", "m") >= F.greatest("n", "m") * ratio
+    centre = meet.groupBy("bucket").agg(F.min(F.struct("odd", "n", "item")).alias("c"), F.count("*").alias("k")).where("k > 1")
     first = (
         meet.join(centre.select("bucket", F.col("c.item").alias("a"), F.col("c.n").alias("m")), "bucket")
         .where((F.col("a") != F.col("item")) & possible)
@@ -37,9 +81,7 @@ def similar_groups(meet: DataFrame, verify: Callable[[DataFrame], DataFrame], po
 
     labelled = meet.join(linked, "item", "left").withColumn("component", F.coalesce("component", "item"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
-    left = labelled.join(mixed, "bucket").select("bucket", "item", "n", "component").checkpoint()
-    right = left.toDF("bucket", "b", "m", "other")
-    rest = left.join(right, "bucket").where((F.col("component") < F.col("other")) & possible).select(F.col("item").alias("a"), "b").distinct()
+    rest = _pairs_between(labelled.join(mixed, "bucket").select("bucket", "item", "n", "component"), ratio)
     compared = first.union(first.select("b", "a"))
     more = verify(rest.join(compared, ["a", "b"], "left_anti"))
     return link_components(links.union(more)).toDF("item", "component")

@@ -125,7 +125,10 @@ def shared_sets(docs: DataFrame, text: str, size: int, percent: int) -> DataFram
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """(item, n, bucket): for each set the shingles in one of which it must meet every similar set."""
+    """(item, n, bucket, odd): for each set the shingles in one of which it must meet every similar set.
+
+    ``odd`` counts the shingles that no other set has; an original has fewer of them than its edited copies.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,9 +136,9 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
                 shared = np.frombuffer(row["shared"], dtype=np.int64)
                 # Shingles that no other set has come first in the order and take up their part of the prefix.
                 first = shared[: len(shared) - needed(row["n"], percent) + 1]
-                yield pa.RecordBatch.from_pydict({"item": np.full(len(first), row["set"]), "n": np.full(len(first), row["n"]), "bucket": first})
+                yield pa.RecordBatch.from_pydict({"item": np.full(len(first), row["set"]), "n": np.full(len(first), row["n"]), "bucket": first, "odd": np.full(len(first), row["n"] - len(shared))})
 
-    return sets.mapInArrow(read, "item long, n long, bucket long")
+    return sets.mapInArrow(read, "item long, n long, bucket long, odd long")
 
 
 def tree_overlaps(centre: np.ndarray, n: int, others: list[tuple[np.ndarray, int]], percent: int) -> np.ndarray:
@@ -197,8 +200,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     sets = shared_sets(docs, text, size, percent).checkpoint()
     meet = _prefixes(sets, percent).checkpoint()
 
-    possible = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
-    linked = similar_groups(meet, lambda pairs: _similar(pairs, sets, percent), possible).withColumnRenamed("item", "set")
+    linked = similar_groups(meet, lambda pairs: _similar(pairs, sets, percent), percent / 100).withColumnRenamed("item", "set")
     rows = rows.join(linked, "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = rows.groupBy("component").agg(F.min("key").alias("component_id"))
     return rows.join(smallest, "component").select(

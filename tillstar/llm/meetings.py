@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tillstar.operators.graph import link_components
 
 
-def _pairs_between(rows: DataFrame, ratio: float) -> DataFrame:
-    """Pairs (a, b) of items in one bucket that have different components and sizes n within ``ratio``.
+def _pairs_between(rows: DataFrame, ratio: float, distance: int | None) -> DataFrame:
+    """Pairs (a, b) of items in one bucket that have different components, sizes n within ``ratio`` and prints within ``distance``.
 
     Similar items meet in many buckets, so each task drops what it found before.
     """
@@ -32,6 +32,7 @@ def _pairs_between(rows: DataFrame, ratio: float) -> DataFrame:
         bucket, item, n, component = (table[c].to_numpy() for c in ("bucket", "item", "n", "component"))
         order = np.lexsort((n, bucket))
         bucket, item, n, component = bucket[order], item[order], n[order], component[order]
+        prints = None if distance is None else table["print"].to_numpy()[order]
         end = np.searchsorted(bucket, bucket, side="right")
         left, step, held = np.arange(len(bucket)), 0, 0
         found = [np.zeros((0, 2), dtype=np.int64)]
@@ -42,6 +43,9 @@ def _pairs_between(rows: DataFrame, ratio: float) -> DataFrame:
             a, b = left, left + step
             apart = component[a] != component[b]
             a, b = a[apart], b[apart]
+            if prints is not None:
+                close = np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= distance
+                a, b = a[close], b[close]
             found.append(np.column_stack([np.minimum(item[a], item[b]), np.maximum(item[a], item[b])]))
             held += len(a)
             if held > 1_000_000:
@@ -59,18 +63,23 @@ def _distinct(pairs: list[np.ndarray]) -> np.ndarray:
     return pairs[np.r_[True, (pairs[1:] != pairs[:-1]).any(axis=1)]] if len(pairs) else pairs
 
 
-def similar_groups(meet: DataFrame, verify: Callable[[DataFrame], DataFrame], ratio: float) -> DataFrame:
+def similar_groups(meet: DataFrame, verify: Callable[[DataFrame], DataFrame], ratio: float, distance: int | None = None) -> DataFrame:
     """(item, component) for items linked to others; component = the smallest item reachable.
 
     ``meet`` has rows (bucket, item, n, odd) and is read several times; a bucket's
     item with the smallest ``odd`` is the one that the others are compared with.
     ``verify`` takes distinct pairs (a, b) and returns those that are similar.
-    Items whose sizes n differ by more than ``ratio`` are known not to be.
+    Items whose sizes n differ by more than ``ratio`` are known not to be,
+    nor are, given a ``distance``, items whose 64-bit column ``print`` differs in more bits.
     """
     possible = F.least("n", "m") >= F.greatest("n", "m") * ratio
-    centre = meet.groupBy("bucket").agg(F.min(F.struct("odd", "n", "item")).alias("c"), F.count("*").alias("k")).where("k > 1")
+    traits = ["n"]
+    if distance is not None:
+        possible &= F.bit_count(F.col("print").bitwiseXOR(F.col("centre_print"))) <= distance
+        traits.append("print")
+    centre = meet.groupBy("bucket").agg(F.min(F.struct("odd", "n", "item", *traits[1:])).alias("c"), F.count("*").alias("k")).where("k > 1")
     first = (
-        meet.join(centre.select("bucket", F.col("c.item").alias("a"), F.col("c.n").alias("m")), "bucket")
+        meet.join(centre.select("bucket", F.col("c.item").alias("a"), F.col("c.n").alias("m"), *[F.col("c.print").alias("centre_print")] * (distance is not None)), "bucket")
         .where((F.col("a") != F.col("item")) & possible)
         .select("a", F.col("item").alias("b"))
         .distinct()
@@ -81,7 +90,7 @@ def similar_groups(meet: DataFrame, verify: Callable[[DataFrame], DataFrame], ra
 
     labelled = meet.join(linked, "item", "left").withColumn("component", F.coalesce("component", "item"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
-    rest = _pairs_between(labelled.join(mixed, "bucket").select("bucket", "item", "n", "component"), ratio)
+    rest = _pairs_between(labelled.join(mixed, "bucket").select("bucket", "item", "component", *traits), ratio, distance)
     compared = first.union(first.select("b", "a"))
     more = verify(rest.join(compared, ["a", "b"], "left_anti"))
     return link_components(links.union(more)).toDF("item", "component")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 PACKET_ENTRIES = 1 << 21
@@ -25,6 +26,19 @@ def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return (((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.uint16)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches of a task joined to tables of at least ``rows`` rows, but for the last; so packets get few and large."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= rows:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if n:
+        yield pa.Table.from_batches(held)
+
+
 def pack(ranges: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """(range, packet) for every range that has entries; all arrays have one value for each entry."""
     order = np.argsort(ranges, kind="stable")

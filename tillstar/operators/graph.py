@@ -28,7 +28,7 @@ def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     while True:
         both = edges.union(edges.select("low", "node")).toDF("node", "next")
         smallest = both.groupBy("node").agg(F.min(F.least("node", "next")).alias("low"))
-        edges = both.where("next >= node").join(smallest, "node").select(F.col("next").alias("node"), "low").distinct()
+        edges = both.where("next >= node").join(smallest, "node").select(F.col("next").alias("node"), "low")
         smallest = edges.groupBy("node").agg(F.min("low").alias("least"))
         joined = edges.join(smallest, "node")
         edges = (

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillstar.llm import decontamination, hash_ring, language_id, line_dedup, lm_scoring, packing, repeated_bytes, shingle_join
+from tillstar.llm import decontamination, hash_ring, language_id, line_dedup, lm_scoring, meetings, packing, repeated_bytes, shingle_join
 from tillstar.llm.ngram_trie import BigramTrie
 from tillstar.llm.text_arrays import text_slices, word_hashes
 
@@ -189,3 +189,12 @@ def test_word_hashes_ignore_slices_and_case():
     whole = [h for part in text_slices(column) for h in word_hashes(part)[1]]
     single = [h for part in text_slices(column, 1) for h in word_hashes(part)[1]]
     assert whole == single and whole[0] == whole[3] and whole[1] == whole[2] and len(whole) == 5
+
+
+@pytest.mark.parametrize("links", [{(1, 2), (1, 5)}, {(1, 2), (3, 4), (2, 5)}])
+def test_groups_find_links_away_from_the_centre(spark, links):
+    meet = spark.createDataFrame([(7, item, 10, item) for item in range(1, 7)], "bucket long, item long, n long, odd long")
+    similar = spark.createDataFrame(list(links), "a long, b long")
+    groups = meetings.similar_groups(meet, lambda pairs: pairs.join(similar, ["a", "b"]), 0.75)
+    expected = {1: 1, 2: 1, 5: 1} | ({3: 3, 4: 3} if (3, 4) in links else {})
+    assert {r.item: r.component for r in groups.collect()} == expected

@@ -86,11 +86,14 @@ def similar_groups(meet: DataFrame, verify: Callable[[DataFrame], DataFrame], ra
         .checkpoint()
     )
     links = verify(first).checkpoint()
-    linked = link_components(links).toDF("item", "component")
+    linked = link_components(links).toDF("item", "component").checkpoint()
 
     labelled = meet.join(linked, "item", "left").withColumn("component", F.coalesce("component", "item"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
     rest = _pairs_between(labelled.join(mixed, "bucket").select("bucket", "item", "component", *traits), ratio, distance)
     compared = first.union(first.select("b", "a"))
-    more = verify(rest.join(compared, ["a", "b"], "left_anti"))
-    return link_components(links.union(more)).toDF("item", "component")
+    more = verify(rest.join(compared, ["a", "b"], "left_anti")).checkpoint()
+    if more.isEmpty():
+        return linked
+    # Items already point to the smallest one of their group, so only the groups that the new links join take more rounds.
+    return link_components(linked.union(more), "item", "component").toDF("item", "component")

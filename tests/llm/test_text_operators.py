@@ -163,6 +163,21 @@ def test_similar_lines_stay_once(spark):
     assert (5, "", 0) in got
 
 
+def test_lines_with_one_changed_word_are_found(spark):
+    # Invented lines, each followed by a copy in which one word is another.
+    rng = random.Random(5)
+    made_up = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 8))) for _ in range(3000)]
+    rows = []
+    for k in range(400):
+        words = rng.choices(made_up, k=8 + k % 43)
+        changed = list(words)
+        changed[rng.randrange(len(words))] = "other"
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(changed))]
+    got = {r.doc_id: r.n_lines_removed for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(got[k] for k in range(0, 800, 2)) == 0
+    assert sum(got[k] for k in range(1, 800, 2)) >= 0.97 * 400
+
+
 def test_reworded_questions_are_found(spark):
     # The question and its variants are invented for the test.
     item = "a farmer called Anna sells 12 eggs to Bert and then Anna gives 12 more eggs away before noon, how many remain"

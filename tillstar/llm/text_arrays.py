@@ -17,8 +17,8 @@ SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 16
 
 # Bytes that separate words: tab, line feed, vertical tab, form feed, carriage return and space.
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
+IS_SPACE = np.zeros(256, dtype=bool)
+IS_SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -92,7 +92,7 @@ def row_of(part: Slice, positions: np.ndarray) -> np.ndarray:
 
 def word_bounds(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     """First byte of every word and the byte after its last; no word crosses rows."""
-    inside = ~_IS_SPACE[part.data]
+    inside = ~IS_SPACE[part.data]
     if not len(inside):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     edge = np.zeros(len(inside) + 1, dtype=bool)

@@ -163,6 +163,13 @@ def test_similar_lines_stay_once(spark):
     assert (5, "", 0) in got
 
 
+def test_short_lines_and_lines_without_blanks_stay_once(spark):
+    # Invented lines; the longer Japanese ones differ in one character.
+    rows = [(1, "All rights reserved.\nyes\n\n今日は天気がとても良いので公園まで散歩に行きました"), (2, "own\n\nall  rights reserved.\nYes"), (3, "今日は天気がとても良いので公園まで散歩に行きます。\nrest")]
+    got = {r.doc_id: (r.text, r.n_lines_removed) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("own\n", 2), 3: ("rest", 1)}
+
+
 def test_lines_with_one_changed_word_are_found(spark):
     # Invented lines, each followed by a copy in which one word is another.
     rng = random.Random(5)

@@ -199,6 +199,14 @@ def test_reworded_questions_are_found(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in leaks.collect()} == {(1, 7, False), (2, 7, True)}
 
 
+def test_different_numbers_may_become_equal(spark):
+    # The question is invented for the test.
+    item = "on the first day she buys 3 apples and 5 pears at the market and eats one of them at home"
+    docs = spark.createDataFrame([(1, item.replace("3", "4").replace("5", "4"))], "doc_id long, text string")
+    leaks = decontamination.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.reworded) for r in leaks.collect()] == [(1, 7, True)]
+
+
 @pytest.mark.parametrize("job", [shingle_join.similar_texts, repeated_bytes.remove_repeats, line_dedup.drop_repeated_lines, packing.pack_documents])
 def test_an_empty_table_gives_an_empty_result(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0

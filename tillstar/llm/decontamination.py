@@ -4,8 +4,8 @@ Texts become templates: numbers, names within a sentence, and units after a
 number are replaced by a placeholder for their kind. Windows of a benchmark
 item's template are looked up among the windows of every document. Where enough
 of them line up, the words behind the placeholders are compared: one value of
-the item must stand for one value of the document throughout, and the other way
-round, or the match is a coincidence of form.
+the item must stand for one value of the document throughout, or the match is a
+coincidence of form. Different values may become equal.
 """
 
 from __future__ import annotations
@@ -86,11 +86,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     in_doc = F.slice(words_of(F.col("doc_text")), F.col("first") + F.col("shift"), length)
     slots = F.filter(F.arrays_zip(in_item[0].alias("kind"), in_item[1].alias("a"), in_doc.alias("b")), lambda s: s["kind"].rlike("<(name|number|unit)>"))
     pairs = F.array_distinct(F.transform("slots", lambda s: F.struct(s["a"].alias("a"), s["b"].alias("b"))))
-    one_to_one = [F.size(F.array_distinct(F.col(f"pairs.{side}"))) == F.size("pairs") for side in "ab"]
+    one_value_each = F.size(F.array_distinct("pairs.a")) == F.size("pairs")
     return (
         matched.select("key", "item", "n_windows", slots.alias("slots"))
         .select("key", "item", "n_windows", pairs.alias("pairs"))
-        .where(one_to_one[0] & one_to_one[1])
+        .where(one_value_each)
         .select(F.col("key").alias(key), F.col("item").alias(item), "n_windows", F.exists("pairs", lambda p: p["a"] != p["b"]).alias("reworded"))
     )
 

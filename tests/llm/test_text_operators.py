@@ -199,6 +199,20 @@ def test_reworded_questions_are_found(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in leaks.collect()} == {(1, 7, False), (2, 7, True)}
 
 
+def test_short_questions_and_those_full_of_numbers_are_found(spark):
+    # The questions are invented for the test.
+    items = [(1, "Find the sum of 12, 15, 18, 21, 24, 27 and 30."), (2, "What is 17 plus 25?")]
+    rows = [
+        (1, f"now {items[0][1]} Good luck"),
+        (2, "Find the sum of 2, 5, 8, 1, 4, 7 and 3."),
+        (3, f"Question: {items[1][1]}"),
+        (4, "What is 17 plus 26?"),
+        (5, "Find the sum of 12, 15, 18, 21, 24, 27 or 30."),
+    ]
+    leaks = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in leaks.collect()) == [(1, 1, False), (2, 1, True), (3, 2, False)]
+
+
 def test_different_numbers_may_become_equal(spark):
     # The question is invented for the test.
     item = "on the first day she buys 3 apples and 5 pears at the market and eats one of them at home"

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import decontamination, hash_ring, language_id, line_dedup, lm_scoring, packing, repeated_bytes, shingle_join, vector_dedup
+from tillstar.llm import (
+    decontamination,
+    hash_ring,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    nearest,
+    packing,
+    repeated_bytes,
+    shingle_join,
+    token_alignment,
+    vector_dedup,
+)
 from tillstar.llm.text_arrays import held_out
 
 
@@ -72,3 +84,13 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     cut = repeated_bytes.remove_repeats(_table(spark, folder, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how usual the id pairs are that they link."""
+    return token_alignment.rate_alignment(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings of largest inner product for every twentieth one."""
+    return nearest.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)

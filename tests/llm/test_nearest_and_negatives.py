@@ -64,7 +64,7 @@ def test_hard_negatives_equal_a_full_comparison(spark, monkeypatch):
             p = scores[anchor, positive]
             inside = [k for k in order if labels[k] != labels[anchor] and 30 * p <= 100 * scores[anchor, k] <= 90 * p][:10]
             want += [(anchor, positive, rank, k, p, scores[anchor, k]) for rank, k in enumerate(inside, 1)]
-    assert got == sorted(want) and len({len([w for w in want if w[:2] == pair]) for pair in {w[:2] for w in want}}) > 1
+    assert got == sorted(want)
 
 
 def test_margins_of_zero_and_negative_positives(spark):

@@ -38,25 +38,32 @@ class Tokenizers:
     """A byte-level tokenizer (left) and a piece tokenizer with byte fallback (right), with the bytes of their tokens."""
 
     def __init__(self, ranks_path: str, pieces_path: str):
-        self.left = TokenIds(ranks_path).any
+        self.left = TokenIds(ranks_path)
         self.right = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
-        self.left_bytes = [self.left.decode_single_token_bytes(i) for i in range(self.left.n_vocab)]
+        self.left_bytes = [self.left.any.decode_single_token_bytes(i) for i in range(self.left.any.n_vocab)]
         self.right_bytes = [self._piece(i) for i in range(self.right.get_piece_size())]
         self.left_sizes = np.array([len(b) for b in self.left_bytes])
         self.right_sizes = np.array([len(b) for b in self.right_bytes])
+        # How an id is written at 2 * id within a group, and at 2 * id + 1 as the last of its side.
+        self.left_names = np.array([f"{i}{sign}" for i in range(len(self.left_bytes)) for sign in ",|"], dtype=object)
+        self.right_names = np.array([f"{i}{sign}" for i in range(len(self.right_bytes)) for sign in ",;"], dtype=object)
 
     def _piece(self, i: int) -> bytes:
         piece = self.right.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.right.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both sides for a space and the text; none where the text is NULL or empty, or a side changes its bytes."""
-        left = [self.left.encode_ordinary(" " + text) if text else [] for text in texts]
-        right = self.right.encode([text or "" for text in texts], num_threads=1)
+    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[list[int]]]:
+        """Ids of both sides for a space and the text; none where the text is NULL or empty, or the right side changes its bytes.
+
+        The left side merges the bytes themselves, so it can't change them.
+        """
+        left, right = [], self.right.encode([text or "" for text in texts], num_threads=1)
         for at, text in enumerate(texts):
-            whole = (" " + text).encode() if text else b""
-            if not text or b"".join(map(self.left_bytes.__getitem__, left[at])) != whole or b"".join(map(self.right_bytes.__getitem__, right[at])) != whole:
-                left[at], right[at] = [], []
+            if text and b"".join(map(self.right_bytes.__getitem__, right[at])) == (" " + text).encode():
+                left.append(self.left(" " + text)[:-1])
+            else:
+                left.append(np.empty(0, np.uint32))
+                right[at] = []
         return left, right
 
 
@@ -74,7 +81,7 @@ class Side:
         return keys >> 32, keys & 0xFFFFFFFF, times
 
 
-def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def _flat(ids: list) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
     return np.concatenate([np.empty(0, np.int64), *(np.array(one, np.int64) for one in ids)]), np.repeat(np.arange(len(ids)), sizes)
 
@@ -84,7 +91,7 @@ class Alignment:
 
     def __init__(self, tokenizers: Tokenizers, texts: list[str | None]):
         left, right = tokenizers.encode(texts)
-        self.rows = len(texts)
+        self.tokenizers, self.rows = tokenizers, len(texts)
         a, a_text = _flat(left)
         b, b_text = _flat(right)
         # Positions run on from text to text, equally on both sides.
@@ -125,13 +132,8 @@ class Alignment:
         b_before = np.cumsum(self.right_sizes) - self.right_sizes
         a_upto = np.cumsum(self.left_sizes)
         parts = np.empty(len(a_closes) + len(b_closes), dtype=object)
-        for side, closes, sign, at in (
-            (self.left, a_closes, "|", b_before[self.left.group]),
-            (self.right, b_closes, ";", a_upto[self.right.group]),
-        ):
-            ids, where = np.unique(side.ids * 2 + closes, return_inverse=True)
-            names = np.array([f"{i >> 1}{sign if i & 1 else ','}" for i in ids.tolist()], dtype=object)
-            parts[np.arange(len(side.ids)) + at] = names[where] if len(ids) else ""
+        parts[np.arange(len(a_closes)) + b_before[self.left.group]] = self.tokenizers.left_names[2 * self.left.ids + a_closes]
+        parts[np.arange(len(b_closes)) + a_upto[self.right.group]] = self.tokenizers.right_names[2 * self.right.ids + b_closes]
         cuts = np.searchsorted(self.left.text, np.arange(self.rows + 1)) + np.searchsorted(self.right.text, np.arange(self.rows + 1))
         return ["".join(parts[begin:end])[:-1] for begin, end in zip(cuts[:-1], cuts[1:], strict=True)]
 

@@ -106,3 +106,24 @@ def scd2_from_snapshots(
         "valid_to",
         "is_current",
     )
+
+
+def extend_versions(
+    open_versions: DataFrame,
+    snapshot: DataFrame,
+    key: str = "item_id",
+    at: str = "export_ts",
+    date_col: str = "export_date",
+    attrs: Sequence[str] = TRACKED + CARRIED,
+) -> DataFrame:
+    """The versions that follow from one more snapshot and the versions open before it.
+
+    An open version stands for all rows that it was made of: it enters the
+    derivation as one earlier row, dated by its ``valid_from``. Returned are the
+    open versions as they are now, and those that this snapshot closed; versions
+    closed before are not needed and can't change.
+    """
+    earlier = open_versions.select(
+        key, *attrs, F.col("valid_from").alias(date_col), F.col("valid_from").cast(snapshot.schema[at].dataType).alias(at)
+    )
+    return scd2_from_snapshots(earlier.unionByName(snapshot.select(key, *attrs, date_col, at)), key, at, date_col)

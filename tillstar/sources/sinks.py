@@ -38,27 +38,36 @@ def materialize(df: DataFrame, name: str, kind: str = "table", warehouse: str |
     return store_table(df, table_path(warehouse, name))
 
 
-def store_table(df: DataFrame, path: str) -> DataFrame:
+def store_table(df: DataFrame, path: str, partition: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=list(partition) or None)
     return read_stored(df.sparkSession, path, df.schema)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can reach."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def finished_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all completely written versions below ``path``, oldest first."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+    return [f"{path}/{n}" for n in names if n.startswith("v") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+
+
 def newest_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest completely written version below ``path``."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-    done = [n for n in names if n.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))]
-    return f"{path}/{max(done)}" if done else None
+    return next(reversed(finished_versions(spark, path)), None)
 
 
-def store_version(df: DataFrame, path: str) -> DataFrame:
+def store_version(df: DataFrame, path: str, partition: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a new version below ``path``; a crash leaves the version before as the newest."""
     last = newest_version(df.sparkSession, path)
     number = int(last.rsplit("/v", 1)[1]) + 1 if last else 1
-    return store_table(df, f"{path}/v{number:010d}")
+    return store_table(df, f"{path}/v{number:010d}", partition)
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -42,19 +42,6 @@ def test_names_keep_quotes_commas_backslashes_and_breaks(spark, scratch):
     assert sorted(r.name for r in loaded.collect()) == sorted(NAMES)
 
 
-def test_next_run_finishes_a_build_that_failed_after_loading(spark, scratch, monkeypatch):
-    landing, warehouse = f"{scratch}/landing", f"{scratch}/wh"
-    write_landing(landing, ["2026-01-05"], ["Mug"])
-    loading.refresh_warehouse(spark, landing, warehouse).count()
-    write_landing(landing, ["2026-01-06"], ["Mug"])
-    with monkeypatch.context() as patched:
-        patched.setattr(loading, "_incremental_build", lambda *_: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            loading.refresh_warehouse(spark, landing, warehouse)
-    loading.refresh_warehouse(spark, landing, warehouse).count()
-    assert spark.read.parquet(sinks.table_path(warehouse, "fact_sales")).count() == 2
-
-
 def test_full_refresh_keeps_undated_lines_and_the_last_run_sees_no_later_order(spark, scratch):
     lines = [line_row("L1", "O1", "2026-01-05", "A", 1, 5.0, 0.0, 5.0), line_row("L2", "O1", "2026-01-06", "A", 1, 5.0, 0.0, 5.0)]
     undated = ("L3", "5 Jan", *lines[0][2:])

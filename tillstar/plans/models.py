@@ -230,6 +230,11 @@ class Warehouse:
         self._spark, self._feeds, self._start, self._end = spark, feeds, start, end
         self._tables: dict[str, DataFrame] = dict(tables)
 
+    @property
+    def feeds(self) -> Feeds | None:
+        """The raw feeds that tables are derived from."""
+        return self._feeds
+
     def _get(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self._build(name)

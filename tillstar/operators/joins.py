@@ -2,9 +2,11 @@
 
 None of them forces a join strategy. The as-of join is an equi-join on the item
 plus a range predicate, so Spark plans a hash or sort-merge join with a residual
-condition rather than a nested loop; adaptive execution splits a hot item (such
-as one product on a tenth of all lines) across tasks. Dimension lookups run
-against the history, which is catalog-sized, not against the fact.
+condition rather than a nested loop. Where the history is too large to
+broadcast, a hot item (such as one product on a tenth of all lines) would meet
+in one task; ``crowded_keys`` finds such items, and the join then spreads their
+lines and copies their versions. Dimension lookups run against the history,
+which is catalog-sized, not against the fact.
 """
 
 from __future__ import annotations
@@ -28,6 +30,15 @@ def attach_order_voids(lines: DataFrame, orders: DataFrame, on: str = "order_id"
     )
 
 
+def crowded_keys(facts: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Keys (NULL included) with more rows than one task should join, and over how many ``parts`` to spread them.
+
+    At most one in ``rows_per_task`` rows gives a key, so the result is small.
+    """
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > rows_per_task)
+    return counts.select(key, F.ceil(F.col("n") / rows_per_task).alias("parts"))
+
+
 def as_of_join(
     facts: DataFrame,
     history: DataFrame,
@@ -36,11 +47,15 @@ def as_of_join(
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     prefix: str = "v_",
+    crowded: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Left interval join: same key and ``valid_from <= at < valid_to`` (NULL end is open).
 
     History columns arrive with ``prefix``; a fact row without a version keeps
-    NULLs there.
+    NULLs there. Rows of ``crowded`` keys (see ``crowded_keys``) are spread by a
+    hash of the column ``spread_by``, and each part gets a copy of the key's
+    versions; results are the same as without.
     """
     h = history.select(*[F.col(c).alias(prefix + c) for c in history.columns])
     cond = (
@@ -48,7 +63,14 @@ def as_of_join(
         & (F.col(prefix + valid_from) <= F.col(at))
         & (F.col(prefix + valid_to).isNull() | (F.col(at) < F.col(prefix + valid_to)))
     )
-    return facts.join(h, cond, "left")
+    if crowded is None:
+        return facts.join(h, cond, "left")
+    split = F.broadcast(crowded.select(F.col(key).alias("_crowded"), "parts"))
+    part = F.when(F.col("parts").isNull(), 0).otherwise(F.pmod(F.xxhash64(spread_by), F.col("parts")))
+    facts = facts.join(split, F.col(key).eqNullSafe(F.col("_crowded")), "left").withColumn("_part", part).drop("_crowded", "parts")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))
+    h = h.join(split, F.col(prefix + key) == F.col("_crowded"), "left").withColumn("_copy", every).drop("_crowded", "parts")
+    return facts.join(h, cond & (F.col("_part") == F.col("_copy")), "left").drop("_part", "_copy")
 
 
 def lookup_dimension_keys(

@@ -22,6 +22,9 @@ from tillstar.sources.feeds import Feeds
 CALENDAR_START = dt.date(2025, 12, 1)
 CALENDAR_END = dt.date(2026, 12, 31)
 
+# A task of the as-of join should not get many more lines of one item than this.
+LINES_PER_TASK = 1_000_000
+
 FACT_COLUMNS = [
     "sales_key",
     "item_selection_id",
@@ -109,14 +112,23 @@ def keyed_history(history: DataFrame, vendors: DataFrame, categories: DataFrame)
 
 
 def enriched_lines(
-    stg_lines: DataFrame, stg_orders: DataFrame, history: DataFrame, vendors: DataFrame, categories: DataFrame
+    stg_lines: DataFrame,
+    stg_orders: DataFrame,
+    history: DataFrame,
+    vendors: DataFrame,
+    categories: DataFrame,
+    lines_per_task: int | None = None,
 ) -> DataFrame:
-    """Staged lines with order voids and the as-of item version (columns ``v_*``)."""
+    """Staged lines with order voids and the as-of item version (columns ``v_*``).
+
+    With ``lines_per_task``, items are counted first, and those with more lines are spread over tasks.
+    """
     versions = keyed_history(history, vendors, categories).select(
         "item_id", "item_history_key", "price", "cost", "valid_from", "valid_to", "vendor_key", "category_key"
     )
     with_voids = joins.attach_order_voids(stg_lines, stg_orders)
-    return joins.as_of_join(with_voids, versions, key="item_id", at="export_date")
+    crowded = joins.crowded_keys(stg_lines, "item_id", lines_per_task) if lines_per_task else None
+    return joins.as_of_join(with_voids, versions, key="item_id", at="export_date", crowded=crowded, spread_by="item_selection_id")
 
 
 def line_margins(cost: str = "v_cost", qty: str = "qty", net: str = "net_price"):
@@ -155,10 +167,15 @@ def fact_from_enriched(enriched: DataFrame) -> DataFrame:
 
 
 def fact_sales(
-    stg_lines: DataFrame, stg_orders: DataFrame, history: DataFrame, vendors: DataFrame, categories: DataFrame
+    stg_lines: DataFrame,
+    stg_orders: DataFrame,
+    history: DataFrame,
+    vendors: DataFrame,
+    categories: DataFrame,
+    lines_per_task: int | None = None,
 ) -> DataFrame:
     """Full build of the sales fact: one row per line and matching order row."""
-    return fact_from_enriched(enriched_lines(stg_lines, stg_orders, history, vendors, categories))
+    return fact_from_enriched(enriched_lines(stg_lines, stg_orders, history, vendors, categories, lines_per_task))
 
 
 def non_void(fact: DataFrame) -> DataFrame:

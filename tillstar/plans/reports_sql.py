@@ -436,3 +436,73 @@ BASKET_SIZES_SQL = _NV + """
 SELECT CAST(date_trunc('month', first_day) AS DATE) AS month, basket_size::BIGINT AS basket_size, count(*)::BIGINT AS orders
 FROM o GROUP BY 1, 2
 """
+
+MARGIN_BRIDGE_SQL = _NV + """
+, im AS (
+  SELECT CAST(date_trunc('month', date_key) AS DATE) AS month, item_id,
+         sum(qty)::DOUBLE AS q, sum(net_price)::DOUBLE AS r, sum(extended_cost)::DOUBLE AS c
+  FROM nv WHERE item_id IS NOT NULL AND date_key IS NOT NULL AND margin_amount IS NOT NULL GROUP BY 1, 2
+),
+months AS (SELECT DISTINCT month FROM im WHERE month > (SELECT min(month) FROM im)),
+pairs AS (
+  SELECT m.month, i.item_id, a.q AS q1, a.r AS r1, a.c AS c1, b.q AS q0, b.r AS r0, b.c AS c0,
+         coalesce(a.q > 0 AND b.q > 0, false) AS stayed
+  FROM months m CROSS JOIN (SELECT DISTINCT item_id FROM im) i
+  LEFT JOIN im a ON a.month = m.month AND a.item_id = i.item_id
+  LEFT JOIN im b ON b.month = m.month - INTERVAL 1 MONTH AND b.item_id = i.item_id
+)
+SELECT month, CAST(coalesce(sum(r0 - c0), 0) AS DECIMAL(38,2)) AS previous_margin,
+  CAST(coalesce(sum(r1 - c1), 0) AS DECIMAL(38,2)) AS margin,
+  round(coalesce(sum((q1 - q0) * (r0 - c0) / q0) FILTER (stayed), 0), 6) AS volume_effect,
+  round(coalesce(sum(r1 - q1 * r0 / q0) FILTER (stayed), 0), 6) AS price_effect,
+  round(coalesce(sum(q1 * c0 / q0 - c1) FILTER (stayed), 0), 6) AS cost_effect,
+  CAST(coalesce(sum(coalesce(r1 - c1, 0) - coalesce(r0 - c0, 0)) FILTER (NOT stayed), 0) AS DECIMAL(38,2)) AS assortment_effect
+FROM pairs GROUP BY month
+"""
+
+CONTROL_TOTALS_SQL = WAREHOUSE_CTES + """
+, days AS (
+  SELECT export_date AS d FROM stg_order_lines UNION SELECT date_key FROM fact_sales UNION SELECT date_key FROM fact_daily_sales_summary
+),
+t AS (
+  SELECT d AS date_key,
+    (SELECT count(*) FROM stg_order_lines WHERE export_date IS NOT DISTINCT FROM d)::BIGINT AS line_rows,
+    (SELECT count(*) FROM fact_sales WHERE date_key IS NOT DISTINCT FROM d)::BIGINT AS fact_rows,
+    CAST(coalesce((SELECT sum(net_price) FROM stg_order_lines WHERE export_date IS NOT DISTINCT FROM d), 0) AS DECIMAL(38,2)) AS line_net,
+    CAST(coalesce((SELECT sum(net_price) FROM fact_sales WHERE date_key IS NOT DISTINCT FROM d), 0) AS DECIMAL(38,2)) AS fact_net,
+    CAST(coalesce((SELECT sum(net_price) FROM fact_sales WHERE date_key IS NOT DISTINCT FROM d AND is_voided = false), 0) AS DECIMAL(38,2)) AS nonvoid_net,
+    CAST(coalesce((SELECT sum(net_revenue) FROM fact_daily_sales_summary WHERE date_key IS NOT DISTINCT FROM d), 0) AS DECIMAL(38,2)) AS summary_net
+  FROM days
+)
+SELECT *, CASE WHEN line_rows = fact_rows AND line_net = fact_net AND nonvoid_net = summary_net THEN 'match' ELSE 'differ' END AS status FROM t
+"""
+
+PRICE_RESPONSE_SQL = _NV + """
+, h AS (SELECT * FROM dim_item_history WHERE item_id IS NOT NULL),
+ch AS (
+  SELECT a.item_id, b.valid_from AS d, b.category_group, b.category,
+         CASE WHEN b.price > a.price THEN 'up' WHEN b.price < a.price THEN 'down' ELSE 'unknown' END AS direction
+  FROM h a JOIN h b ON a.item_id = b.item_id AND a.valid_to = b.valid_from AND a.valid_from < b.valid_from
+   AND a.price IS DISTINCT FROM b.price
+),
+u AS (
+  SELECT *, d - 28 >= (SELECT min(date_key) FROM nv) AND d + 27 <= (SELECT max(date_key) FROM nv) AS measured,
+    (SELECT coalesce(sum(qty), 0) FROM nv WHERE nv.item_id = ch.item_id AND nv.date_key BETWEEN d - 28 AND d - 1)::BIGINT AS b,
+    (SELECT coalesce(sum(qty), 0) FROM nv WHERE nv.item_id = ch.item_id AND nv.date_key BETWEEN d AND d + 27)::BIGINT AS a
+  FROM ch
+)
+SELECT category_group, category, direction, count(*)::BIGINT, count(*) FILTER (measured)::BIGINT, sum(b)::BIGINT, sum(a)::BIGINT,
+       CASE WHEN sum(b) FILTER (measured) <> 0 THEN CAST(sum(a) FILTER (measured) AS DOUBLE) / CAST(sum(b) FILTER (measured) AS DOUBLE) END
+FROM u GROUP BY 1, 2, 3
+"""
+
+UNSOLD_ITEMS_SQL = _NV + """
+, sales AS (SELECT item_id, date_key FROM nv WHERE qty > 0 AND date_key IS NOT NULL),
+today AS (SELECT max(date_key) AS t FROM sales)
+SELECT i.item_id, i.item_name, i.price, (SELECT max(date_key) FROM sales s WHERE s.item_id = i.item_id) AS last_sale_date,
+       ((SELECT t FROM today) - (SELECT max(date_key) FROM sales s WHERE s.item_id = i.item_id))::INTEGER AS days_since_sale
+FROM dim_item i
+WHERE i.item_id IN (SELECT item_id FROM stg_item_snapshots WHERE export_date = (SELECT max(export_date) FROM stg_item_snapshots))
+  AND (SELECT min(valid_from) FROM dim_item_history h WHERE h.item_id = i.item_id) <= (SELECT t - 30 FROM today)
+  AND NOT EXISTS (SELECT 1 FROM sales s WHERE s.item_id = i.item_id AND s.date_key > (SELECT t - 30 FROM today))
+"""

@@ -9,6 +9,7 @@ joins see one row per group rather than one per sale line.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -420,8 +421,11 @@ def item_co_purchase_pairs(spark: SparkSession, root: str) -> DataFrame:
     return co_purchase_pairs(context.warehouse(spark, root).fact_sales)
 
 
-def price_changes(history: DataFrame, fact: DataFrame, days: int = 28) -> DataFrame:
-    """Units sold in the ``days`` before and after each price change of an item."""
+def price_changes(history: DataFrame, fact: DataFrame, days: int = 28, labels: Sequence[str] = ()) -> DataFrame:
+    """Units sold in the ``days`` before and after each price change of an item.
+
+    ``labels`` names columns of the later version to add.
+    """
     h = history.where(F.col("item_id").isNotNull())
     a = h.select(
         F.col("item_id"),
@@ -433,6 +437,7 @@ def price_changes(history: DataFrame, fact: DataFrame, days: int = 28) -> DataFr
         F.col("item_id").alias("b_item"),
         F.col("valid_from").alias("change_date"),
         F.col("price").alias("new_price"),
+        *labels,
     )
     changes = a.join(
         b,
@@ -440,7 +445,7 @@ def price_changes(history: DataFrame, fact: DataFrame, days: int = 28) -> DataFr
         & (F.col("a_to") == F.col("change_date"))
         & (F.col("a_from") < F.col("change_date"))
         & ~F.col("old_price").eqNullSafe(F.col("new_price")),
-    ).select("item_id", "change_date", "old_price", "new_price", "a_from")
+    ).select("item_id", "change_date", "old_price", "new_price", "a_from", *labels)
     # Repeated identical changes stay separate rows.
     changes = changes.withColumn(
         "_cid",
@@ -462,7 +467,7 @@ def price_changes(history: DataFrame, fact: DataFrame, days: int = 28) -> DataFr
     joined = changes.join(daily, window, "left")
     before = F.when(F.col("s_day") < F.col("change_date"), F.col("q"))
     after = F.when(F.col("s_day") >= F.col("change_date"), F.col("q"))
-    return joined.groupBy("item_id", "change_date", "old_price", "new_price", "_cid").agg(
+    return joined.groupBy("item_id", "change_date", "old_price", "new_price", *labels, "_cid").agg(
         F.coalesce(F.sum(before), F.lit(0)).cast("bigint").alias("units_before"),
         F.coalesce(F.sum(after), F.lit(0)).cast("bigint").alias("units_after"),
     ).drop("_cid")

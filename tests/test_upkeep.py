@@ -10,7 +10,7 @@ from tests.fixtures import feeds
 from tests.test_incremental import LINES, ORDERS, SNAPS
 from tillstar.operators.differences import differing_partitions
 from tillstar.operators.joins import as_of_join, crowded_keys
-from tillstar.plans import maintenance, models, upkeep
+from tillstar.plans import checks, maintenance, models, upkeep
 from tillstar.sources import sinks
 
 
@@ -61,6 +61,18 @@ def test_late_changes_restate_only_dates_that_differ(spark, stored):
     assert upkeep.restate_late_changes(spark, path, wh.fact_sales, summary).count() == 0 and files(path) == after
 
 
+def test_only_changed_dates_are_checked_again(spark, stored, scratch):
+    wh, path, schema, _ = stored
+    results = upkeep.StoredChecks(spark, scratch, wh.dim_item_history, wh.dim_date, wh.fact_sales)
+    results.build(sinks.read_stored(spark, path, schema))
+    before = files(results.path)
+    upkeep.restate_late_changes(spark, path, wh.fact_sales, results)
+    assert {f for f in before if "date_key=2026-01-03" in f} <= files(results.path)
+    total = {r.check_name: r.failures for r in results.read().groupBy("check_name").agg(F.sum("failures").alias("failures")).collect()}
+    report = checks.check_suite(wh.feeds, wh).where(F.col("check_name").isin(list(total))).collect()
+    assert len(total) == 9 and total == {r.check_name: r.failures for r in report}
+
+
 def test_a_stop_between_fact_and_summary_is_made_up_for(spark, stored, monkeypatch):
     wh, path, schema, summary = stored
     with monkeypatch.context() as patched:

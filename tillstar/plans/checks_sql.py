@@ -98,3 +98,26 @@ CHECK_REPORT_SQL = (
     + "\nUNION ALL\n".join(_REPORT_PARTS)
     + "\n)\nSELECT check_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM report"
 )
+
+FACT_CHECKS_BY_DATE_SQL = WAREHOUSE_CTES + """
+, days AS (SELECT DISTINCT date_key AS d FROM fact_sales),
+again AS (SELECT max(date_key) AS d FROM fact_sales WHERE sales_key IS NOT NULL GROUP BY sales_key HAVING count(*) > 1),
+bad AS (
+  SELECT date_key AS d, 'not_null:fact_sales.sales_key' AS c FROM fact_sales WHERE sales_key IS NULL
+  UNION ALL SELECT date_key, 'not_null:fact_sales.item_history_key' FROM fact_sales WHERE item_history_key IS NULL
+  UNION ALL SELECT date_key, 'not_null:fact_sales.date_key' FROM fact_sales WHERE date_key IS NULL
+  UNION ALL SELECT date_key, 'not_null:fact_sales.net_price' FROM fact_sales WHERE net_price IS NULL
+  UNION ALL SELECT d, 'unique:fact_sales.sales_key' FROM again
+  UNION ALL SELECT date_key, 'relationship:fact_sales.item_history_key' FROM fact_sales f WHERE item_history_key IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM dim_item_history h WHERE h.item_history_key = f.item_history_key)
+  UNION ALL SELECT date_key, 'relationship:fact_sales.date_key' FROM fact_sales f WHERE date_key IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM dim_date t WHERE t.date_day = f.date_key)
+  UNION ALL SELECT date_key, 'margin_pct_within_bounds' FROM fact_sales WHERE is_voided = false AND (margin_pct < -1 OR margin_pct > 1)
+  UNION ALL SELECT date_key, 'no_negative_net_price' FROM fact_sales WHERE net_price < 0
+),
+names AS (SELECT unnest(['not_null:fact_sales.sales_key', 'not_null:fact_sales.item_history_key', 'not_null:fact_sales.date_key',
+  'not_null:fact_sales.net_price', 'unique:fact_sales.sales_key', 'relationship:fact_sales.item_history_key',
+  'relationship:fact_sales.date_key', 'margin_pct_within_bounds', 'no_negative_net_price']) AS c)
+SELECT days.d, names.c, count(bad.c)::BIGINT, CASE WHEN count(bad.c) = 0 THEN 'pass' ELSE 'fail' END
+FROM days CROSS JOIN names LEFT JOIN bad ON bad.d IS NOT DISTINCT FROM days.d AND bad.c = names.c GROUP BY 1, 2
+"""

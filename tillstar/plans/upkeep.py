@@ -1,8 +1,8 @@
-"""Keep the stored daily summary in step with the stored fact, and restate dates that late rows changed.
+"""Keep the stored summary and check results in step with the stored fact, and restate dates that late rows changed.
 
-Both tables are partitioned by date, and only dates whose content changes are
-written. The dates that a change of the fact is about to touch are noted first,
-so a run that stops between the two tables leaves a list of what to recompute.
+All these tables are partitioned by date, and only dates whose content changes
+are written. The dates that a change of the fact is about to touch are noted
+first, so a run that stops between two tables leaves a list of what to recompute.
 """
 
 from __future__ import annotations
@@ -15,29 +15,36 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import TOTAL
 from tillstar.operators import incremental
 from tillstar.operators.differences import differing_partitions
-from tillstar.plans import context, maintenance, models
+from tillstar.plans import checks, context, maintenance, models
 from tillstar.sources import sinks
 
 
-class StoredSummary:
-    """The daily category summary of a warehouse folder, partitioned by date."""
+class FollowingTable:
+    """A stored table, partitioned by date, whose rows of a date follow from the fact's rows of that date."""
 
-    def __init__(self, spark: SparkSession, folder: str, categories: DataFrame, fact: DataFrame):
-        self.spark, self.categories = spark, categories
-        self.path = sinks.table_path(folder, "fact_daily_sales_summary")
-        self.owed = sinks.table_path(folder, "summary_dates_owed")
-        self.schema = models.daily_sales_summary(fact, categories).schema
+    name: str
+    cluster: str
+
+    def __init__(self, spark: SparkSession, folder: str, fact: DataFrame):
+        self.spark = spark
+        self.path = sinks.table_path(folder, self.name)
+        self.owed = sinks.table_path(folder, f"{self.name}_dates_owed")
+        self.schema = self.derive(fact).schema
+
+    def derive(self, fact: DataFrame) -> DataFrame:
+        """This table's rows for some dates of the fact."""
+        raise NotImplementedError
 
     def read(self) -> DataFrame:
         return sinks.read_stored(self.spark, self.path, self.schema)
 
     def build(self, fact: DataFrame) -> None:
-        """Summarise the whole fact."""
-        sinks.store_partitioned(models.daily_sales_summary(fact, self.categories), self.path, cluster=("category",))
+        """Derive every date."""
+        sinks.store_partitioned(self.derive(fact), self.path, cluster=(self.cluster,))
         self.note([])
 
     def note(self, dates: Iterable) -> None:
-        """Store the list of dates whose summary is out of date."""
+        """Store the list of dates that are out of date."""
         sinks.store_version(self.spark.createDataFrame([(d,) for d in dates], "date_key date").coalesce(1), self.owed)
 
     def noted(self) -> list:
@@ -49,15 +56,63 @@ class StoredSummary:
         self.note({*self.noted(), *dates})
 
     def catch_up(self, fact: DataFrame) -> list:
-        """Summarise the noted dates again from the fact as it is now; returns them."""
+        """Derive the noted dates again from the fact as it is now; returns them."""
         dates = self.noted()
         if dates:
-            rows = models.daily_sales_summary(fact.where(incremental.in_values("date_key", dates)), self.categories)
-            sinks.replace_partitions(sinks.stage(rows, "summary"), self.path, dates, cluster=("category",))
+            rows = self.derive(fact.where(incremental.in_values("date_key", dates)))
+            sinks.replace_partitions(sinks.stage(rows, self.name), self.path, dates, cluster=(self.cluster,))
             self.note([])
         return dates
 
 
+class StoredSummary(FollowingTable):
+    """The daily category summary of a warehouse folder."""
+
+    name, cluster = "fact_daily_sales_summary", "category"
+
+    def __init__(self, spark: SparkSession, folder: str, categories: DataFrame, fact: DataFrame):
+        self.categories = categories
+        super().__init__(spark, folder, fact)
+
+    def derive(self, fact: DataFrame) -> DataFrame:
+        return models.daily_sales_summary(fact, self.categories)
+
+
+class StoredChecks(FollowingTable):
+    """Failures of the fact's data checks on each date.
+
+    Whether a key is unique depends on all dates. So that check runs over the
+    whole fact each time, and its few failures are kept in a table of their own.
+    """
+
+    name, cluster = "fact_checks", "check_name"
+
+    def __init__(self, spark: SparkSession, folder: str, history: DataFrame, calendar: DataFrame, fact: DataFrame):
+        self.history, self.calendar = history, calendar
+        super().__init__(spark, folder, fact)
+        self.repeated = sinks.table_path(folder, "fact_checks_repeated_keys")
+
+    def derive(self, fact: DataFrame) -> DataFrame:
+        return checks.fact_failures_by_date(fact, self.history, self.calendar)
+
+    def build(self, fact: DataFrame) -> None:
+        sinks.store_version(checks.repeated_keys_by_date(fact), self.repeated)
+        super().build(fact)
+
+    def catch_up(self, fact: DataFrame) -> list:
+        if self.noted():
+            sinks.store_version(checks.repeated_keys_by_date(fact), self.repeated)
+        return super().catch_up(fact)
+
+    def read(self) -> DataFrame:
+        """(date_key, check_name, failures, status): one row for each date of the fact and check."""
+        by_date = super().read()
+        repeated = self.spark.read.parquet(sinks.newest_version(self.spark, self.repeated))
+        dates = by_date.select("date_key", F.lit(checks.UNIQUE_SALES).alias("check_name"), F.lit(0).cast("long").alias("failures")).distinct()
+        rows = by_date.unionByName(dates).unionByName(repeated).groupBy("date_key", "check_name").agg(F.sum("failures").alias("failures"))
+        return rows.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
 def daily_summary_incremental(spark: SparkSession, root: str) -> DataFrame:
     """The daily category summary as it stands after the daily runs of the fact, each followed by its own dates only."""
     feeds = context.feeds(spark, root)
@@ -69,8 +124,8 @@ def daily_summary_incremental(spark: SparkSession, root: str) -> DataFrame:
     return summary.read()
 
 
-def restate_late_changes(spark: SparkSession, path: str, target: DataFrame, summary: StoredSummary) -> DataFrame:
-    """Bring the fact stored at ``path``, and its summary, to what ``target`` holds; return the dates that differed.
+def restate_late_changes(spark: SparkSession, path: str, target: DataFrame, *followers: FollowingTable) -> DataFrame:
+    """Bring the fact stored at ``path``, and tables that follow it, to what ``target`` holds; return the dates that differed.
 
     One row per date, NULL being one: old_rows, new_rows, and old_net, new_net over
     rows that are known not to be void. Other dates are left as they are stored.
@@ -83,9 +138,11 @@ def restate_late_changes(spark: SparkSession, path: str, target: DataFrame, summ
     dates = [r.date_key for r in found.select("date_key").collect()]
     if dates:
         rows = sinks.stage(target.where(incremental.in_values("date_key", dates)), "restated")
-        summary.will_change(dates)
+        for table in followers:
+            table.will_change(dates)
         sinks.replace_partitions(rows, path, dates)
-    summary.catch_up(sinks.read_stored(spark, path, target.schema))
+    for table in followers:
+        table.catch_up(sinks.read_stored(spark, path, target.schema))
     return found
 
 
@@ -98,3 +155,15 @@ def apply_late_changes(spark: SparkSession, root: str) -> DataFrame:
     summary = StoredSummary(spark, folder, wh.dim_category, wh.fact_sales)
     summary.build(sinks.read_stored(spark, path, schema))
     return restate_late_changes(spark, path, wh.fact_sales, summary)
+
+
+def fact_checks_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Failures of the fact's checks per date: first of the fact that daily runs leave, then again where late changes restated it."""
+    feeds = context.feeds(spark, root)
+    wh = models.build_warehouse(spark, feeds)
+    folder = context.run_folder(spark, "checks-by-date", fresh=True)
+    path, schema = maintenance.maintained_fact(spark, wh, folder, feeds.lines)
+    results = StoredChecks(spark, folder, wh.dim_item_history, wh.dim_date, wh.fact_sales)
+    results.build(sinks.read_stored(spark, path, schema))
+    restate_late_changes(spark, path, wh.fact_sales, results)
+    return results.read()

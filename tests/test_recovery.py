@@ -9,7 +9,8 @@ import pytest
 from tests.fixtures import feeds, line_row, order_row, snapshot_row
 from tillstar.operators import graph, incremental, staging
 from tillstar.plans import loading, maintenance, models
-from tillstar.sources import ingest, schemas, sinks
+from tillstar.sources import feeds as feeds_module
+from tillstar.sources import ingest, schemas
 
 NAMES = ['12" candle', 'tray, large "XL"', "back\\slash", "two\nlines"]
 
@@ -42,6 +43,14 @@ def test_names_keep_quotes_commas_backslashes_and_breaks(spark, scratch):
     assert sorted(r.name for r in loaded.collect()) == sorted(NAMES)
 
 
+def test_each_feed_reads_all_its_files(spark, scratch):
+    write_landing(scratch, ["2026-01-05", "2026-01-06"])
+    assert feeds_module.read_catalog_exports(spark, f"{scratch}/item_catalog_snapshots").count() == 2 * len(NAMES)
+    orders = feeds_module.read_order_exports(spark, f"{scratch}/pos_exports").collect()
+    assert {(r.order_id, r.source_file) for r in orders} == {(f"O{day}", f"{day}/OrderDetails.csv") for day in ("20260105", "20260106")}
+    assert {r.item_selection_id for r in feeds_module.read_line_exports(spark, f"{scratch}/pos_exports").collect()} == {"L20260105", "L20260106"}
+
+
 def test_full_refresh_keeps_undated_lines_and_the_last_run_sees_no_later_order(spark, scratch):
     lines = [line_row("L1", "O1", "2026-01-05", "A", 1, 5.0, 0.0, 5.0), line_row("L2", "O1", "2026-01-06", "A", 1, 5.0, 0.0, 5.0)]
     undated = ("L3", "5 Jan", *lines[0][2:])

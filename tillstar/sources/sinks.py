@@ -93,11 +93,6 @@ def store_partitioned(
     return read_stored(df.sparkSession, path, df.schema)
 
 
-def append_partitioned(df: DataFrame, path: str, partition: str = "date_key") -> None:
-    """Append rows to a partitioned table."""
-    df.write.mode("append").partitionBy(partition).parquet(path)
-
-
 def _partition_folder(path: str, partition: str, value) -> str:
     text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
     return f"{path.rstrip('/')}/{partition}={text}"

@@ -239,6 +239,41 @@ def test_word_hashes_ignore_slices_and_case():
 def test_groups_find_links_away_from_the_centre(spark, links):
     meet = spark.createDataFrame([(7, item, 10, item) for item in range(1, 7)], "bucket long, item long, n long, odd long")
     similar = spark.createDataFrame(list(links), "a long, b long")
-    groups = meetings.similar_groups(meet, lambda pairs: pairs.join(similar, ["a", "b"]), 0.75)
+    groups = meetings.similar_groups(
+        meet,
+        lambda pairs: pairs.join(similar, ["a", "b"]),
+        0.75,
+        lambda rows: rows.withColumn("sketch", F.array(F.lit(0).cast("long"))),
+        lambda n, *_: np.zeros(len(n)),
+    )
     expected = {1: 1, 2: 1, 5: 1} | ({3: 3, 4: 3} if (3, 4) in links else {})
     assert {r.item: r.component for r in groups.collect()} == expected
+
+
+def test_a_large_group_away_from_its_centre_forms_few_pairs(spark, monkeypatch):
+    # Made-up copies of one text with two to four changed words each: most are alike only in part.
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(120)]
+    texts = []
+    for k in range(1200):
+        words = list(base)
+        for at in rng.sample(range(120), rng.randint(1, 4)):
+            words[at] = f"x{rng.randrange(3)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(116)} for t in texts]
+    linked = [(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * (o := len(sets[a] & sets[b])) >= 75 * (len(sets[a]) + len(sets[b]) - o)]
+    label = list(range(len(sets)))
+    for a, b in linked:
+        while label[a] != a:
+            a = label[a]
+        while label[b] != b:
+            b = label[b]
+        label[max(a, b)] = min(a, b)
+    for k in range(len(label)):
+        label[k] = label[label[k]]
+    compared = []
+    verify = shingle_join._similar
+    monkeypatch.setattr(shingle_join, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    got = {r.doc_id: r.component_id for r in shingle_join.similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(label))
+    assert sum(compared) < 60 * len(texts) < len(linked)

@@ -30,6 +30,7 @@ from tillstar.llm.text_arrays import Slice, distinct_per_row, mix64, shingle_has
 SIZE = 5
 PERCENT = 75
 GROUP = 2000
+WIDEST = 8192
 
 
 def needed(n, percent: int):
@@ -141,6 +142,24 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return sets.mapInArrow(read, "item long, n long, bucket long, odd long")
 
 
+def _sketches(sets: DataFrame) -> DataFrame:
+    """(item, sketch): which bits an odd number of shared shingles fall on, in two to four bits for each shingle.
+
+    A shingle that only one of two sets has changes one bit, so sketches never differ in more bits than the sets in shingles.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = []
+            for n, shared in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                width = min(max(64, 1 << (2 * n - 1).bit_length()), WIDEST)
+                places = (np.frombuffer(shared, dtype=np.uint64) & np.uint64(width - 1)).astype(np.int64)
+                bits.append(np.packbits((np.bincount(places, minlength=width) & 1).astype(np.uint8), bitorder="little").view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.list_(pa.int64()))], names=["item", "sketch"])
+
+    return sets.mapInArrow(read, "item long, sketch array<long>")
+
+
 def tree_overlaps(centre: np.ndarray, n: int, others: list[tuple[np.ndarray, int]], percent: int) -> np.ndarray:
     """Which of the ``others``, (ordered shingles, set size) each, are similar to the centre's set of size n."""
     similar = np.zeros(len(others), dtype=bool)
@@ -200,7 +219,14 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     sets = shared_sets(docs, text, size, percent).checkpoint()
     meet = _prefixes(sets, percent).checkpoint()
 
-    linked = similar_groups(meet, lambda pairs: _similar(pairs, sets, percent), percent / 100).withColumnRenamed("item", "set")
+    sketches = _sketches(sets).checkpoint()
+
+    def allowed(n, odd, m, odder):
+        # Shingles that no other set has are left out of the sketches, and count as different in any case.
+        return (n + m) * (100 - percent) // (100 + percent) - odd - odder
+
+    linked = similar_groups(meet, lambda pairs: _similar(pairs, sets, percent), percent / 100, lambda rows: rows.join(sketches, "item"), allowed)
+    linked = linked.withColumnRenamed("item", "set")
     rows = rows.join(linked, "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = rows.groupBy("component").agg(F.min("key").alias("component_id"))
     return rows.join(smallest, "component").select(

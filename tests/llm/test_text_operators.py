@@ -28,7 +28,7 @@ def made_up_texts(seed=1):
         words = text.split()
         words[rng.randrange(len(words))] = "edited"
         texts.append(" ".join(words))
-    texts += [None, "", " \n\t", "one", "One", "a b c", "\x00 zero é ß 日本", "long " * 3000]
+    texts += [None, "", " \n\t", "one", "One", "a b c", "\x00 zero é ß 日本", "long " * 3000, "end of text <|endoftext|> next"]
     return [(k, t, None) for k, t in enumerate(texts)]
 
 
@@ -128,7 +128,6 @@ def test_packed_pieces_restore_every_token(docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids = {k: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for k, t, _ in made_up_texts()}
     pieces = packing.pack_documents(docs, length=64).collect()
     at = {k: 0 for k in ids}

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm.names import unused
+
 WINDOW = 8
 LEAST_WINDOWS = 6
 LEAST_LITERAL = 4
@@ -130,6 +132,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents in which no benchmark item is found, with all their columns; rows with a NULL key stay."""
-    leaks = find_leaks(docs, benchmark, key, text).select(key).distinct()
-    return docs.join(leaks, key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents in which no benchmark item is found, with all their columns; others with the same key stay."""
+    row = unused("row", docs.columns)
+    keyed = docs.withColumn(row, F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("copy")))
+    leaks = find_leaks(keyed, benchmark, row, text).select(row).distinct()
+    return keyed.join(leaks, row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -72,9 +72,10 @@ def assign_shards(rows: DataFrame, keys: list[str], order: list[str], shards: in
     owners, cells = ring_owners(spark, shards, points)
     rows = rows.drop("shard", "slot")
     ring = spark.createDataFrame(list(enumerate(cells)), "_cell int, _point int")
-    by = ["_point", "_cell", *order]
+    by = ["_point", "_cell", *[F.col(f"row.`{c}`") for c in order]]
+    # The table's own columns travel as one, so that none of them clashes with those added here.
     ranked = (
-        rows.withColumn("_cell", F.pmod(F.xxhash64(*keys), F.lit(CELLS)).cast("int"))
+        rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), F.pmod(F.xxhash64(*keys), F.lit(CELLS)).cast("int").alias("_cell"))
         .join(F.broadcast(ring), "_cell")
         .repartitionByRange(*by)
         .sortWithinPartitions(*by)
@@ -103,5 +104,5 @@ def assign_shards(rows: DataFrame, keys: list[str], order: list[str], shards: in
     return (
         ranked.join(F.broadcast(stretches), ["_part", "_point"])
         .where(F.col("_row").between(F.col("_low"), F.col("_high")))
-        .select(*[F.col(f"`{c}`") for c in rows.columns], "shard", (F.col("_slot") + F.col("_row") - F.col("_low")).alias("slot"))
+        .select("row.*", "shard", (F.col("_slot") + F.col("_row") - F.col("_low")).alias("slot"))
     )

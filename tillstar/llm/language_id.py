@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.llm.names import unused
 from tillstar.llm.text_arrays import Slice, row_of, text_slices
 
 PROFILE_SIZE = 400
@@ -114,7 +115,7 @@ def identify_language(docs: DataFrame, profiles: DataFrame, text: str = "text",
     ranks = [learned[n][c] for n, c in zip(names, codes, strict=True)]
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    inner = docs.select(*[F.col(f"`{c}`") for c in kept], F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("_has_letter"))
+    inner = docs.select(*[F.col(f"`{c}`") for c in kept], F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias(unused("has_letter", kept)))
     schema = docs.select(*[F.col(f"`{c}`") for c in kept]).schema.add("lang_pred", "string").add("score", "double")
     text_at = kept.index(text)
 

@@ -29,6 +29,7 @@ LENGTH = 2048
 SCALE = 2048.0
 POOL_TOKENS = 1 << 20
 SEPARATOR = 1
+ADDED = ("<|endoftext|>",)
 
 
 # How texts are split before byte pairs are merged. A run of white space gives its last character to what
@@ -39,13 +40,13 @@ _SPACE_RUN = re.compile(r"\s\s")
 
 
 class TokenIds:
-    """Byte-pair token ids of texts, from a file of ranks."""
+    """Byte-pair token ids of texts, from a file of ranks; ``added`` tokens have the ids after these and are found as they stand."""
 
-    def __init__(self, ranks_path: str):
+    def __init__(self, ranks_path: str, added: tuple[str, ...] = ()):
         with open(ranks_path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.any, self.single = (
-            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={t: len(ranks) + k for k, t in enumerate(added)})
             for name, pattern in (("any", _SPLIT), ("single", _SPLIT_SINGLE_SPACES))
         )
 
@@ -53,7 +54,7 @@ class TokenIds:
         """Ids of the text and a separator; NULL counts as empty."""
         text = text or ""
         encoding = self.any if _SPACE_RUN.search(text) else self.single
-        return np.array([*encoding.encode_ordinary(text), SEPARATOR], dtype="<u4")
+        return np.array([*encoding.encode(text, allowed_special="all"), SEPARATOR], dtype="<u4")
 
 
 def assign(lengths: np.ndarray, length: int = LENGTH) -> list[tuple[int, int, int, int, int]]:
@@ -92,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, key: str = "do
     kind = rows.schema[0].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TokenIds(path)
+        encode = TokenIds(path, ADDED)
         sequence = TaskContext.get().partitionId() << 33
         keys: list = []
         ids: list[np.ndarray] = []

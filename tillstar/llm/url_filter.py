@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.llm.names import unused
+
 
 def entry_intervals(changes: DataFrame) -> DataFrame:
     """(list, domain, valid_from, valid_until) from dated changes (list, domain, changed_on, listed).
@@ -39,18 +41,19 @@ def filter_captures(captures: DataFrame, changes: DataFrame, url: str = "url", f
     is blocked. Columns with the new names are replaced; repeated rows stay.
     """
     kept = [c for c in captures.columns if c not in ("host", "blocked", "blocked_by")]
+    day = unused("day", [*kept, "host"])
     host = F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
-    rows = captures.select(*[F.col(f"`{c}`") for c in kept], F.nullif(host, F.lit("")).alias("host"), F.to_date(fetched).alias("_day"))
+    rows = captures.select(*[F.col(f"`{c}`") for c in kept], F.nullif(host, F.lit("")).alias("host"), F.to_date(fetched).alias(day))
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    seen = rows.where("host is not null and _day is not null").select("host", "_day").distinct()
+    seen = rows.where(F.col("host").isNotNull() & F.col(day).isNotNull()).select("host", F.col(day).alias("day")).distinct()
     blocked = (
         seen.withColumn("domain", F.explode(parents))
         .join(entry_intervals(changes), "domain")
-        .where((F.col("_day") >= F.col("valid_from")) & (F.col("valid_until").isNull() | (F.col("_day") < F.col("valid_until"))))
-        .groupBy("host", "_day")
+        .where((F.col("day") >= F.col("valid_from")) & (F.col("valid_until").isNull() | (F.col("day") < F.col("valid_until"))))
+        .groupBy("host", F.col("day").alias(day))
         .agg(F.sort_array(F.collect_set("list")).alias("blocked_by"))
     )
-    return rows.join(blocked, ["host", "_day"], "left").select(
+    return rows.join(blocked, ["host", day], "left").select(
         *[F.col(f"`{c}`") for c in kept], "host", F.col("blocked_by").isNotNull().alias("blocked"), F.coalesce("blocked_by", F.array().cast("array<string>")).alias("blocked_by")
     )

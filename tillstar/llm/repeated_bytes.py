@@ -3,8 +3,10 @@
 Only strings of ``LENGTH`` bytes that may repeat are sorted. Every window of that
 length is known by the smallest hash among its short substrings, its anchor; equal
 windows have equal anchors, so a window repeats only if its anchor does. The text
-around each repeated anchor becomes a segment, and segments with one anchor meet
-in one task. Equal segments count as one, with the place of the earliest.
+around each repeated anchor becomes a segment. Segments are first compared by hash:
+of equal ones, all but the earliest go. Only where different segments share an anchor
+are their bytes fetched, and those with one anchor meet in one task. Whole texts that
+repeat are settled before all this and take no part.
 
 The task sorts its segments in shards and merges the shards' transforms. It starts
 with the shards one after the other and refines their interleaving: one pass moves
@@ -20,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.packets import pack, range_count, range_of, to_ranges, unpack
-from tillstar.llm.text_arrays import Slice, mix64, row_of, text_slices
-from tillstar.session import fresh_dir
+from tillstar.llm.text_arrays import Slice, distinct_per_row, mix64, row_of, text_slices
 
 LENGTH = 100
 ANCHOR = 32
@@ -60,70 +62,84 @@ def _anchors(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, (smallest[starts] & np.uint64((1 << 28) - 1)).astype(np.int64), hashes
 
 
-def _repeated_anchors(rows: DataFrame) -> DataFrame:
-    """(owner, anchors): hashes of each text's anchors that occur more than once in the corpus."""
+def _shared_anchors(rows: DataFrame) -> DataFrame:
+    """(copy, anchors): hashes of the anchors that each different text has in common with another."""
     ranges = range_count(rows.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners = batch.column(0).to_numpy()
-            for part in text_slices(batch.column(2)):
+            copies = batch.column(0).to_numpy()
+            for part in text_slices(batch.column(1)):
                 _, at, hashes = _anchors(part)
                 at = np.unique(at)
                 hashes = hashes[at]
-                packets = list(pack(range_of(hashes, ranges), hashes, owners[part.first + row_of(part, at)]))
+                packets = list(pack(range_of(hashes, ranges), hashes, copies[part.first + row_of(part, at)]))
                 yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in packets], pa.int32()), pa.array([p for _, p in packets], pa.binary())], names=["part", "packet"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [unpack(p.as_buffer(), np.uint64, np.int64) for batch in batches for p in batch.column(1)]
         if found:
-            hashes, owners = (np.concatenate(x) for x in zip(*found, strict=True))
-            order = np.argsort(hashes)
-            same = hashes[order][1:] == hashes[order][:-1]
-            order = order[np.r_[False, same] | np.r_[same, False]]
-            order = order[np.lexsort((hashes[order], owners[order]))]
-            hashes, owners = hashes[order], owners[order]
-            first = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]][: len(owners)])
+            hashes, copies = (np.concatenate(x) for x in zip(*found, strict=True))
+            hashes, copies = distinct_per_row(hashes, copies)
+            same = hashes[1:] == hashes[:-1]
+            shared = np.flatnonzero(np.r_[False, same] | np.r_[same, False][: len(hashes)])
+            shared = shared[np.argsort(copies[shared], kind="stable")]
+            hashes, copies = hashes[shared], copies[shared]
+            first = np.flatnonzero(np.r_[True, copies[1:] != copies[:-1]][: len(copies)])
             packed = [x.tobytes() for x in np.split(hashes, first[1:])] if len(first) else []
-            yield pa.RecordBatch.from_arrays([pa.array(owners[first]), pa.array(packed, pa.binary())], names=["owner", "anchors"])
+            yield pa.RecordBatch.from_arrays([pa.array(copies[first]), pa.array(packed, pa.binary())], names=["copy", "anchors"])
 
-    sent = rows.mapInArrow(read, "part int, packet binary")
-    return to_ranges(sent, ranges).mapInArrow(count, "owner long, anchors binary").groupBy("owner").agg(F.collect_list("anchors").alias("anchors"))
+    sent = rows.select("copy", "text").mapInArrow(read, "part int, packet binary")
+    return to_ranges(sent, ranges).mapInArrow(count, "copy long, anchors binary").groupBy("copy").agg(F.collect_list("anchors").alias("anchors"))
 
 
 def _segments(rows: DataFrame) -> DataFrame:
-    """(anchor, segment, id, owner, start): the windows of each repeated anchor as one stretch of text."""
+    """(anchor, same, id, owner, start, end): the windows of each repeated anchor as one stretch of text, known by its hash."""
     kind = rows.schema["id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(2)):
                 starts, anchors, hashes = _anchors(part)
-                known = [np.unique(np.frombuffer(b"".join(x), dtype=np.uint64)) for x in batch.column(3)[part.first : part.first + part.rows].to_pylist()]
                 if not len(starts):
                     continue
                 begin = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (np.diff(starts) != 1)])
-                last = np.r_[begin[1:], len(starts)] - 1
-                row, value = row_of(part, starts[begin]), hashes[anchors[begin]]
+                end = starts[np.r_[begin[1:], len(starts)] - 1] + LENGTH
+                begin, value = starts[begin], hashes[anchors[begin]]
+                row = row_of(part, begin)
                 repeated = np.zeros(len(begin), dtype=bool)
-                for r in np.unique(row):
-                    mine = row == r
-                    repeated[mine] = np.isin(value[mine], known[r])
-                begin, last, row, value = begin[repeated], last[repeated], row[repeated], value[repeated]
-                raw = part.data.tobytes()
-                where = pa.array(part.first + row)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(value.view(np.int64)),
-                        pa.array([raw[a : b + LENGTH] for a, b in zip(starts[begin], starts[last], strict=True)], pa.binary()),
-                        batch.column(1).take(where),
-                        batch.column(0).take(where),
-                        pa.array(starts[begin] - part.offsets[row]),
-                    ],
-                    names=["anchor", "segment", "id", "owner", "start"],
-                )
-
-    return rows.select("owner", "id", "text", "anchors").mapInArrow(read, f"anchor long, segment binary, id {kind}, owner long, start long")
+                edges = np.searchsorted(row, np.arange(part.rows + 1))
+                for r, known in enumerate(batch.column(3)[part.first : part.first + part.rows].to_pylist()):
+                    mine = value[edges[r] : edges[r + 1]]
+                    _, which, times = np.unique(mine, return_inverse=True, return_counts=True)
+                    repeated[edges[r] : edges[r + 1]] = (times[which] > 1) | np.isin(mine, np.frombuffer(b"".join(known or ()), dtype=np.uint64))
+                begin, end, row, value = begin[repeated], end[repeated], row[repeated], value[repeated]
+                raw = memoryview(part.data.tobytes())
+                same = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(begin, end, strict=True)], dtype=np.uint64)
+                where, base = pa.array(part.first + row), part.offsets[row]
+                numbers = [pa.array(value.view(np.int64)), pa.array(same.view(np.int64))]
+                places = [batch.column(1).take(where), batch.column(0).take(where), pa.array(begin - base), pa.array(end - base)]
+                yield pa.RecordBatch.from_arrays([*numbers, *places], names=["anchor", "same", "id", "owner", "start", "end"])
+
+    return rows.select("owner", "id", "text", "anchors").mapInArrow(read, f"anchor long, same long, id {kind}, owner long, start long, end long")
+
+
+def _with_bytes(places: DataFrame, rows: DataFrame) -> DataFrame:
+    """(anchor, segment, id, owner, start) for the stretches (anchor, owner, start, end) of the texts."""
+    kind = rows.schema["id"].dataType.simpleString()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, wanted in enumerate(batch.column(3).to_pylist()):
+                raw = batch.column(2)[k].as_buffer().to_pybytes()
+                where = pa.array([k] * len(wanted), pa.int32())
+                segments = pa.array([raw[w["start"] : w["end"]] for w in wanted], pa.binary())
+                arrays = [pa.array([w["anchor"] for w in wanted], pa.int64()), segments, batch.column(1).take(where), batch.column(0).take(where)]
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array([w["start"] for w in wanted], pa.int64())], names=["anchor", "segment", "id", "owner", "start"])
+
+    wanted = places.groupBy("owner").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("wanted"))
+    found = rows.join(wanted, "owner").select("owner", "id", "text", "wanted")
+    return found.mapInArrow(read, f"anchor long, segment binary, id {kind}, owner long, start long")
 
 
 def transform(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,8 +207,8 @@ def later_windows(segments: list[bytes], places: np.ndarray) -> tuple[np.ndarray
     return owner[later], offset[later]
 
 
-def _later_in_first(distinct: DataFrame) -> DataFrame:
-    """(owner, start, end): bytes of the segments' first occurrences that other segments have earlier."""
+def _later_in_first(segments: DataFrame) -> DataFrame:
+    """(owner, start, end): bytes of different segments (anchor, segment, id, owner, start) that others have earlier."""
 
     def solve(rows: list[tuple]) -> pa.RecordBatch:
         texts = sorted({(r[2] is not None, r[2], r[3]) for r in rows}, key=lambda x: (x[0], x[1] if x[0] else 0, x[2]))
@@ -225,8 +241,7 @@ def _later_in_first(distinct: DataFrame) -> DataFrame:
         if ready:
             yield solve(ready)
 
-    rows = distinct.select("anchor", "segment", "first.id", "first.owner", "first.start")
-    return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(read, "owner long, start long, end long")
+    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(read, "owner long, start long, end long")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -237,21 +252,22 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Strings are judged on the texts as given. What is kept may begin or end within
     a character. NULL counts as empty. Rows that agree in key and text count as one.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.xxhash64(key, text).alias("owner"), F.col(key).alias("id"), F.col(text).alias("text"))
-    live = rows.join(_repeated_anchors(rows), "owner")
-    path = fresh_dir(spark, "segments")
-    _segments(live).write.option("compression", "zstd").parquet(path)
-    segments = spark.read.parquet(path).withColumn("same", F.xxhash64("segment"))
-    place = F.struct("id", "owner", "start")
-    distinct = segments.groupBy("anchor", "same").agg(F.min(place).alias("first"), F.first("segment").alias("segment"))
-    copies = (
-        segments.select("anchor", "same", place.alias("place"), (F.col("start") + F.length("segment")).alias("end"))
-        .join(distinct.select("anchor", "same", "first"), ["anchor", "same"])
-        .where("place <> first")
-        .select("place.owner", "place.start", "end")
-    )
-    spans = copies.union(_later_in_first(distinct)).groupBy("owner").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    copy = F.xxhash64(text).alias("copy")
+    rows = docs.select(F.xxhash64(key, text).alias("owner"), F.col(key).alias("id"), F.col(text).alias("text"), copy)
+    sizes = rows.select("copy", "id", "owner", F.octet_length("text").cast("long").alias("end")).where(F.col("end") >= LENGTH)
+    firsts = sizes.groupBy("copy").agg(F.min(F.struct("id", "owner")).alias("first"), F.count("*").alias("times")).checkpoint()
+    again = sizes.join(firsts.where("times > 1"), "copy").where("owner <> first.owner").select("owner", F.lit(0).cast("long").alias("start"), "end")
+
+    anchors = firsts.join(_shared_anchors(rows), "copy", "left").select("first.owner", "anchors")
+    segments = _segments(rows.join(anchors, "owner")).checkpoint()
+    place = F.struct("id", "owner", "start", "end")
+    distinct = segments.groupBy("anchor", "same").agg(F.min(place).alias("first"), F.count("*").alias("times")).checkpoint()
+    repeated = distinct.where("times > 1").select("anchor", "same", "first")
+    copies = segments.join(repeated, ["anchor", "same"]).withColumn("place", place).where("place <> first").select("owner", "start", "end")
+    several = distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    different = distinct.join(several, "anchor").select("anchor", "first.owner", "first.start", "first.end")
+    later = _later_in_first(_with_bytes(different, rows))
+    spans = again.union(copies).union(later).groupBy("owner").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     joined = rows.join(spans, "owner", "left").select("id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"), "spans")
     kind = joined.schema["id"].dataType.simpleString()
 

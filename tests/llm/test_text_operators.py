@@ -1,5 +1,6 @@
 """Near copies, repeated strings, language, scores, packing, shards, lines and leaks on small made-up texts."""
 
+import collections
 import hashlib
 import os
 import random
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstar.llm import decontamination, hash_ring, language_id, line_dedup, lm_scoring, meetings, packing, repeated_bytes, shingle_join
-from tillstar.llm.ngram_trie import BigramTrie
+from tillstar.llm.ngram_trie import TrigramTrie
 from tillstar.llm.text_arrays import text_slices, word_hashes
 
 SCHEMA = "doc_id long, text string, extra string"
@@ -91,23 +92,43 @@ def test_word_scores_count_exactly(docs):
         base = sum(np.log10((counts.get(w, 0) + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
         assert (got[k].n_tokens, got[k].n_known, got[k].train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert got[k].base_score == pytest.approx(base)
-        assert got[k].score < 0
+    runs = [collections.Counter() for _ in range(4)]
+    for k, words in texts.items():
+        padded = ["<start>", "<start>", *words]
+        for i in range(2, len(padded)) if k % 5 != 1 else ():
+            for n in (2, 3):
+                runs[n][tuple(padded[i - n + 1 : i + 1])] += 1
+                runs[n - 1]["before", *padded[i - n + 1 : i]] += 1
+    for k, words in texts.items():
+        padded, score = ["<start>", "<start>", *words], 0
+        for i in range(2, len(padded)):
+            a, b, c = padded[i - 2 : i + 1]
+            share = (counts.get(c, 0) + 0.5) / (total + 0.5 * (len(counts) + 1))
+            upper = lm_scoring.mix(runs[3][a, b, c], runs[2][b, c], share)
+            score += np.log10(upper / lm_scoring.mix(runs[2]["before", a, b], runs[1]["before", b], 1))
+        assert got[k].score == pytest.approx(score, abs=len(words) / 2000)
 
 
 def test_trie_reads_the_same_from_a_mapped_file(tmp_path):
     rng = np.random.default_rng(1)
-    words, before = rng.integers(1, 1 << 63, 50).astype(np.uint64)[rng.integers(0, 50, 4000)], rng.integers(0, 9, 4000).astype(np.uint16)
-    seen = np.bincount(before, minlength=9).astype(float)
-    trie = BigramTrie.build(words, before, 4000, 0.5, seen, 10.0)
+    # Many pairs, so that pointers pass 16 bits.
+    word, one, two = rng.integers(0, 50, 200_000).astype(np.uint64) << np.uint64(50), rng.integers(0, 9000, 200_000).astype(np.uint32), rng.integers(0, 3, 200_000).astype(np.uint32)
+    events = lm_scoring._distinct([(word, one, two, np.ones(len(word), np.int64))])
+    kinds, count = np.unique(word, return_counts=True)
+    trie = TrigramTrie.build(kinds, count, count / len(word), events, lm_scoring.mix)
     (tmp_path / "trie").write_bytes(trie.to_bytes())
-    mapped = BigramTrie.view(np.memmap(tmp_path / "trie", dtype=np.uint8, mode="r"))
-    asked = np.r_[words[:500], np.uint64(5)], np.r_[before[:500], np.uint16(3)]
-    for one, other in zip(trie.look_up(*asked, np.zeros(9)), mapped.look_up(*asked, np.zeros(9)), strict=True):
-        assert (one == other).all()
-    known, score = trie.look_up(*asked, np.zeros(9))
-    assert known[:500].all() and not known[500]
-    n, c = (words == words[0]).sum(), ((words == words[0]) & (before == before[0])).sum()
-    assert score[0] == pytest.approx(np.log10((c + 10 * (n - 0.5) / 4000) / (seen[before[0]] + 10)), abs=1e-3)
+    mapped = TrigramTrie.view(np.memmap(tmp_path / "trie", dtype=np.uint8, mode="r"))
+    asked = np.r_[word[:500], np.uint64(5)], np.r_[one[:500], np.uint32(3)], np.r_[two[:500], np.uint32(1)]
+    for a, b in zip(trie.look_up(*asked, (-9.0, -1.0)), mapped.look_up(*asked, (-9.0, -1.0)), strict=True):
+        assert (a == b).all()
+    index, upper, lower = trie.look_up(*asked, (-9.0, -1.0))
+    assert (index[:500] >= 0).all() and (index[500], upper[500], lower[500]) == (-1, -9.0, -1.0)
+    for k in range(50):
+        same = word == word[k]
+        pair = same & (one == one[k])
+        n = (pair & (two == two[k])).sum(), pair.sum(), same.sum()
+        assert upper[k] == pytest.approx(np.log10(lm_scoring.mix(n[0], n[1], n[2] / len(word))), abs=1e-3)
+        assert lower[k] == pytest.approx(np.log10(lm_scoring.mix(n[1], n[2], 1)), abs=1e-3)
 
 
 def test_language_of_unseen_texts(spark):

@@ -1,113 +1,131 @@
-"""A word n-gram model in Elias-Fano coded trie levels.
-
-The first level holds the words, the second the contexts in which each word
-occurred. Keys of a level never fall: a word's key is its hash, a context's key
-is its word's index times the number of contexts plus the context's own number.
-The low bits of a key are stored as they are; of the high bits, only the number
-of keys below each value is kept, and a search for a key begins there. Searching
-a context is so relative to the word found before.
-
-Probabilities are smoothed when the trie is built and stored as 16-bit steps of
-a logarithm. All arrays lie in one block, which can be a memory-mapped file.
+"""A trigram model in compactly coded trie levels.
+
+The first level holds words, the second the words seen before each of them, the
+third the words seen before those pairs. An entry's pointer says where its own
+entries begin in the next level. Pointers and word hashes never fall, so both are
+split as Elias and Fano do: the low bits are stored as they are, and of the high
+bits only where they rise. A search in a level is confined to the stretch between
+two pointers of the level above.
+
+Every entry has a smoothed probability, worked out when the trie is built and
+stored as 16-bit steps of a logarithm. All arrays lie in one block, which can be
+a memory-mapped file.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 import numpy as np
 
-_STEP = 1.0 / 2048  # of a base-10 logarithm; the smallest value is 10 ** -32
+_STEP, _LEAST = 1.0 / 2048, -16.0  # of a base-10 logarithm, up to +16
 
 
-class Level:
-    """Sorted distinct keys that can be searched, and a probability for each."""
+def _coded(values: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint((np.log10(values) - _LEAST) / _STEP), 0, 65535).astype(np.uint16)
 
-    def __init__(self, bits: int, base: int, low: np.ndarray, below: np.ndarray, prob: np.ndarray):
-        self.bits, self.base, self.low, self.below, self.prob = bits, base, low, below, prob
 
-    @classmethod
-    def build(cls, keys: np.ndarray, p: np.ndarray) -> Level:
-        base = int(keys[0]) if len(keys) else 0
-        universe = int(keys[-1]) - base + 1 if len(keys) else 1
-        bits = max((universe // max(len(keys), 1)).bit_length() - 1, 0)
-        keys = keys - np.uint64(base)
-        kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if bits <= np.iinfo(k).bits)
-        below = np.zeros((universe - 1 >> bits) + 2, dtype=np.uint32)
-        below[1:] = np.cumsum(np.bincount((keys >> np.uint64(bits)).astype(np.int64), minlength=len(below) - 1))
-        low = (keys & np.uint64((1 << bits) - 1)).astype(kind)
-        return cls(bits, base, low, below, np.clip(np.rint(-np.log10(p) / _STEP), 0, 65535).astype(np.uint16))
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Index of each key, or -1."""
-        shifted = keys - np.uint64(self.base)
-        high = shifted >> np.uint64(self.bits)
-        inside = (keys >= np.uint64(self.base)) & (high < np.uint64(len(self.below) - 1))
-        high = np.where(inside, high, np.uint64(0)).astype(np.int64)
-        low = (shifted & np.uint64((1 << self.bits) - 1)).astype(self.low.dtype)
-        at, end = self.below[high].astype(np.int64), self.below[high + 1].astype(np.int64)
-        end = np.where(inside, end, at)
-        last = end
-        while (at < end).any():  # halve all ranges at once
-            middle = (at + end) // 2
-            above = (at < end) & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
-            at, end = np.where(above, middle + 1, at), np.where(above, end, np.where(at < end, middle, end))
-        hit = at < last
-        hit[hit] = self.low[at[hit]] == low[hit]
-        return np.where(hit, at, -1)
+def _read(codes: np.ndarray) -> np.ndarray:
+    return codes * _STEP + _LEAST
+
+
+def _search(keys: np.ndarray, wanted: np.ndarray, at: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Index of each wanted key within its own sorted stretch [at, last) of ``keys``, or -1."""
+    end = last
+    while (at < end).any():  # halve all stretches at once
+        middle = (at + end) // 2
+        above = (at < end) & (keys[np.minimum(middle, len(keys) - 1)] < wanted)
+        at, end = np.where(above, middle + 1, at), np.where(above, end, np.where(at < end, middle, end))
+    hit = at < last
+    hit[hit] = keys[at[hit]] == wanted[hit]
+    return np.where(hit, at, -1)
 
-    def log10(self, index: np.ndarray) -> np.ndarray:
-        return self.prob[index] * -_STEP
 
+def _pointers(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Low 16 bits of each pointer, and the places where the high bits rise by one."""
+    return begins.astype(np.uint16), np.searchsorted(begins >> 16, np.arange(1, (int(begins[-1]) >> 16) + 1)).astype(np.uint32)
 
-class BigramTrie:
-    """Words below some range of hashes, each with the contexts seen before it."""
 
-    def __init__(self, contexts: int, words: Level, pairs: Level):
-        self.contexts, self.words, self.pairs = contexts, words, pairs
+def _stretch(pointers: tuple[np.ndarray, np.ndarray], index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    low, rises = pointers
+    return tuple(low[k].astype(np.int64) + (np.searchsorted(rises, k, side="right") << 16) for k in (index, index + 1))
+
+
+class TrigramTrie:
+    """Words, the contexts seen before them, and log10 values for each."""
+
+    def __init__(self, bits: int, base: int, arrays: list[np.ndarray]):
+        self.bits, self.base, self.arrays = bits, base, arrays
+        self.low, self.below, self.word_values, *rest = arrays
+        self.to_pairs, (self.pairs, self.pair_values) = tuple(rest[:2]), rest[2:4]
+        self.to_triples, (self.triples, self.triple_values) = tuple(rest[4:6]), rest[6:]
 
     @classmethod
-    def build(cls, words: np.ndarray, before: np.ndarray, tokens: int, discount: float, seen: np.ndarray, prior: float) -> BigramTrie:
-        """From training events: a word's hash and the number of the context before it.
+    def build(cls, kinds: np.ndarray, count: np.ndarray, share: np.ndarray, events: tuple[np.ndarray, ...], mix: Callable) -> TrigramTrie:
+        """From sorted distinct words ``kinds`` with their counts and shares, and ``events`` (word, one before, two before, n).
 
-        A word's own share of all ``tokens`` gives up ``discount`` counts for
-        unknown words; after a context seen ``seen[k]`` times, that share counts
-        as much as ``prior`` more events.
+        Events are distinct and sorted. ``mix(n3, n2, x)`` adds up the weighted counts of
+        a trigram, a pair and a word; with a share as ``x`` it gives the upper part of
+        a probability, with 1 the lower part for texts that go on from there.
         """
-        kinds, word, n = np.unique(words, return_inverse=True, return_counts=True)
-        share = (n - discount) / max(tokens, 1)
-        keys, count = np.unique(word.astype(np.uint64) * np.uint64(len(seen)) + before, return_counts=True)
-        parent, context = keys // np.uint64(len(seen)), keys % np.uint64(len(seen))
-        p = (count + prior * share[parent.astype(np.int64)]) / (seen[context.astype(np.int64)] + prior)
-        return cls(len(seen), Level.build(kinds, share), Level.build(keys, p))
-
-    def look_up(self, words: np.ndarray, before: np.ndarray, backoff: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each word is known, and its log10 probability after its context.
-
-        ``backoff`` holds, for every context, the log10 weight of a word's own
-        share there; for an unknown word only this weight is returned.
+        word, one, two, n = events
+        new_pair = np.r_[True, (word[1:] != word[:-1]) | (one[1:] != one[:-1])][: len(word)]
+        first = np.flatnonzero(new_pair)
+        together = np.add.reduceat(n, first) if len(first) else n
+        parent = np.searchsorted(kinds, word[first])
+        pair = np.cumsum(new_pair) - 1
+        bits = max(((int(kinds[-1] - kinds[0]) + 1) // len(kinds)).bit_length() - 1, 0) if len(kinds) else 0
+        base = int(kinds[0]) if len(kinds) else 0
+        high = (kinds - np.uint64(base)) >> np.uint64(bits)
+        below = np.searchsorted(high, np.arange((int(high[-1]) if len(kinds) else 0) + 2, dtype=np.uint64)).astype(np.uint32)
+        arrays = [
+            (kinds - np.uint64(base)) & np.uint64((1 << bits) - 1),
+            below,
+            np.concatenate([_coded(mix(0, 0, share)), _coded(mix(0, count, 1))]),
+            *_pointers(np.searchsorted(parent, np.arange(len(kinds) + 1))),
+            one[first],
+            np.concatenate([_coded(mix(0, together, share[parent])), _coded(mix(together, count[parent], 1))]),
+            *_pointers(np.r_[first, len(word)]),
+            two,
+            _coded(mix(n, together[pair], share[parent[pair]])),
+        ]
+        return cls(bits, base, arrays)
+
+    def find(self, words: np.ndarray) -> np.ndarray:
+        """Index of each word, or -1."""
+        shifted = words - np.uint64(self.base)
+        high = shifted >> np.uint64(self.bits)
+        inside = (words >= np.uint64(self.base)) & (high < np.uint64(len(self.below) - 1))
+        high = np.where(inside, high, np.uint64(0)).astype(np.int64)
+        at, end = self.below[high].astype(np.int64), self.below[high + 1].astype(np.int64)
+        return _search(self.low, shifted & np.uint64((1 << self.bits) - 1), at, np.where(inside, end, at))
+
+    def look_up(self, words: np.ndarray, one: np.ndarray, two: np.ndarray, unknown: tuple[float, float]) -> tuple[np.ndarray, ...]:
+        """Index of each word or -1, and the log10 of the upper part of its probability and of the next word's lower part.
+
+        The longest context that was seen decides; ``unknown`` has both values of words never seen.
         """
-        word = self.words.find(words)
-        known = word >= 0
-        pair = np.full(len(words), -1, dtype=np.int64)
-        pair[known] = self.pairs.find(word[known].astype(np.uint64) * np.uint64(self.contexts) + before[known])
-        result = backoff[before]
-        result[known] += self.words.log10(word[known])
-        together = pair >= 0
-        result[together] = self.pairs.log10(pair[together])
-        return known, result
+        word = self.find(words)
+        upper, lower = (np.full(len(words), x) for x in unknown)
+        known = np.flatnonzero(word >= 0)
+        kinds, pairs = len(self.low), len(self.pairs)
+        upper[known], lower[known] = _read(self.word_values[word[known]]), _read(self.word_values[word[known] + kinds])
+        pair = _search(self.pairs, one[known], *_stretch(self.to_pairs, word[known]))
+        known, pair = known[pair >= 0], pair[pair >= 0]
+        upper[known], lower[known] = _read(self.pair_values[pair]), _read(self.pair_values[pair + pairs])
+        triple = _search(self.triples, two[known], *_stretch(self.to_triples, pair))
+        upper[known[triple >= 0]] = _read(self.triple_values[triple[triple >= 0]])
+        return word, upper, lower
 
     def to_bytes(self) -> bytes:
         """One block: a line that describes the arrays, then the arrays."""
-        levels = (self.words, self.pairs)
-        arrays = [a for level in levels for a in (level.low, level.below, level.prob)]
-        head = {"contexts": self.contexts, "levels": [[x.bits, x.base] for x in levels], "arrays": [[a.dtype.str, len(a)] for a in arrays]}
-        line = json.dumps(head).encode()
+        line = json.dumps({"bits": self.bits, "base": self.base, "arrays": [[a.dtype.str, len(a)] for a in self.arrays]}).encode()
         line += b" " * (7 - len(line) % 8) + b"\n"
-        return line + b"".join(a.tobytes() + b"\0" * (-a.nbytes % 8) for a in arrays)
+        return line + b"".join(a.tobytes() + b"\0" * (-a.nbytes % 8) for a in self.arrays)
 
     @classmethod
-    def view(cls, block: np.ndarray) -> BigramTrie:
+    def view(cls, block: np.ndarray) -> TrigramTrie:
         """Read the arrays in place from bytes, such as ``numpy.memmap`` of a file."""
         end = int(np.flatnonzero(block[:4096] == 10)[0]) + 1
         head, at, arrays = json.loads(bytes(block[:end])), end, []
@@ -115,5 +133,4 @@ class BigramTrie:
             size = n * np.dtype(kind).itemsize
             arrays.append(block[at : at + size].view(kind))
             at += size + -size % 8
-        levels = [Level(*head["levels"][k], *arrays[3 * k : 3 * k + 3]) for k in (0, 1)]
-        return cls(head["contexts"], *levels)
+        return cls(head["bits"], head["base"], arrays)

@@ -37,8 +37,9 @@ from tillstar.llm.ngram_trie import TrigramTrie
 from tillstar.llm.packets import pack, range_count, range_of, to_ranges, unpack
 from tillstar.llm.text_arrays import Slice, mix64, row_of, span_hashes, text_slices, word_bounds
 
-PAIR = 0.05
-WORD = 1.0
+# Chosen by likelihood on a fifth of the training texts, with counts from the rest of them.
+PAIR = 0.001
+WORD = 3.0
 FREQUENT = 8  # words with over 1/8 of a range's even share of tokens are spread
 _MERGED = 1 << 20
 _START = np.uint32(1)

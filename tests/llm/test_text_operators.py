@@ -5,8 +5,9 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -190,6 +191,29 @@ def test_short_lines_and_lines_without_blanks_stay_once(spark):
     assert got == {1: (rows[0][1], 0), 2: ("own\n", 2), 3: ("rest", 1)}
 
 
+def test_edits_are_counted_as_by_the_edit_table():
+    # Invented strings over few letters, so that many of them are close.
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abé", k=rng.randrange(12))) for _ in range(60)]
+    for s, t in product(texts, texts):
+        row = list(range(len(t) + 1))
+        for i, a in enumerate(s, 1):
+            row, above = [i], row
+            for j, b in enumerate(t):
+                row.append(min(above[j + 1] + 1, row[-1] + 1, above[j] + (a != b)))
+        assert [line_dedup.within_edits(s, t, most) for most in range(12)] == [row[-1] <= most for most in range(12)]
+
+
+def test_very_long_lines_are_compared_in_seconds():
+    # An invented line of 50,000 characters with every fiftieth one changed.
+    line = "".join(random.Random(5).choices("abcdefgh ", k=50_000))
+    changed = "".join("x" if k % 50 == 0 else c for k, c in enumerate(line))
+    begin = time.process_time()
+    assert line_dedup.within_edits(line, changed, 12_500)
+    assert not line_dedup.within_edits(line, changed, 900)
+    assert time.process_time() - begin < 10
+
+
 def test_lines_with_one_changed_word_are_found(spark):
     # Invented lines, each followed by a copy in which one word is another.
     rng = random.Random(5)

@@ -265,6 +265,23 @@ def test_different_numbers_may_become_equal(spark):
     assert [(r.doc_id, r.item_id, r.reworded) for r in leaks.collect()] == [(1, 7, True)]
 
 
+def test_repeated_windows_are_found_across_shards():
+    rng = np.random.default_rng(3)
+    passages = [rng.integers(97, 100, 300, dtype=np.uint8).tobytes() for _ in range(8)]
+    segments = [passages[k][a : a + n] for k, a, n in zip(rng.integers(0, 8, 1600), rng.integers(0, 150, 1600), rng.integers(90, 151, 1600), strict=True)]
+    places = rng.permutation(len(segments)) << 36
+    assert sum(map(len, segments)) > 2 * repeated_bytes.SHARD_BYTES
+    first, windows = {}, []
+    for k, segment in enumerate(segments):
+        for at in range(len(segment) - repeated_bytes.LENGTH + 1):
+            window = segment[at : at + repeated_bytes.LENGTH]
+            windows.append((k, at, window))
+            first[window] = min(first.get(window, 1 << 62), int(places[k]) + at)
+    expected = {(k, at) for k, at, window in windows if places[k] + at > first[window]}
+    found = repeated_bytes.later_windows(segments, places)
+    assert set(zip(*(x.tolist() for x in found), strict=True)) == expected
+
+
 @pytest.mark.parametrize("job", [shingle_join.similar_texts, repeated_bytes.remove_repeats, line_dedup.drop_repeated_lines, packing.pack_documents])
 def test_an_empty_table_gives_an_empty_result(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -10,10 +10,10 @@ repeat are settled before all this and take no part.
 
 The task sorts its segments in shards and merges the shards' transforms. It starts
 with the shards one after the other and refines their interleaving: one pass moves
-every suffix behind its preceding byte, which orders the suffixes by one more byte.
-A boundary appears where neighbours first differ, so after ``LENGTH`` passes the
-suffixes between two boundaries have that many bytes in common, and none was
-compared with those of another shard.
+every suffix behind its ``STEP`` preceding bytes, which orders the suffixes by as many
+more bytes. A boundary appears where neighbours first differ, so once the passes have
+covered ``LENGTH`` bytes the suffixes between two boundaries have that many in common,
+and none was compared with those of another shard.
 """
 
 from __future__ import annotations
@@ -28,10 +28,14 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.packets import pack, range_count, range_of, to_ranges, unpack
 from tillstar.llm.text_arrays import Slice, distinct_per_row, mix64, row_of, text_slices
+from tillstar.session import stored
 
 LENGTH = 100
 ANCHOR = 32
-SHARD_BYTES = 1 << 20
+# Bytes by which one pass of a merge refines the order; LENGTH is a multiple of it.
+STEP = 4
+# Shards that stay in the processor's cache are merged in a fraction of the time.
+SHARD_BYTES = 1 << 16
 MERGED_SHARDS = 4
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -143,35 +147,45 @@ def _with_bytes(places: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def transform(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix order and preceding bytes of one shard; every string ends with a 0, and ties keep their order."""
-    rank, width = data.astype(np.int64), 1
+    """Suffix order of one shard, and the ``STEP`` bytes before each suffix as a number.
+
+    Every string ends with a 0, and ties keep their order.
+    """
     longest = int(np.diff(np.r_[-1, ends]).max())
     left = np.repeat(ends, np.diff(np.r_[-1, ends])) - np.arange(len(data))
+    # The first 7 bytes fit in one number; from there the compared width doubles.
+    key, width = data.astype(np.int64), 7
+    for k in range(1, width):
+        key <<= 8
+        key[:-k] |= np.where(left[:-k] >= k, data[k:], 0)
     while True:
-        next_ = np.where(left >= width, rank[np.minimum(np.arange(len(data)) + width, len(data) - 1)] + 1, 0)
-        key = rank * (int(next_.max()) + 1) + next_
         order = np.argsort(key, kind="stable")
+        if width >= longest:
+            before = np.zeros(len(data), dtype=np.uint32)
+            for k in range(STEP, 0, -1):
+                before = before << np.uint32(8) | np.take(data, order - k, mode="wrap")
+            return order, before
         rank = np.empty(len(data), dtype=np.int64)
         rank[order] = np.cumsum(np.r_[0, np.diff(key[order]) != 0])
+        next_ = np.where(left >= width, rank[np.minimum(np.arange(len(data)) + width, len(data) - 1)] + 1, 0)
+        key = rank * (int(next_.max()) + 1) + next_
         width *= 2
-        if width >= longest:
-            return order, data[order - 1]
 
 
 def merge(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave sorted shards by their preceding bytes: the shard of each suffix, and its group by the first ``length`` bytes."""
-    source = np.repeat(np.arange(len(shards), dtype=np.int32), [len(s) for s in shards])
-    group = np.zeros(len(source), dtype=np.int32)
-    every = np.concatenate(shards)
-    for _ in range(length):
-        # Within a shard the order is final, so the next byte of a shard is the next of its transform.
-        by_shard = np.argsort(source, kind="stable")
-        before = np.empty(len(source), dtype=np.uint8)
-        before[by_shard] = every
+    # Numbers of one or two bytes are sorted in linear time, so the preceding bytes are replaced by their rank.
+    every = np.unique(np.concatenate(shards), return_inverse=True)[1]
+    every = every.astype(np.min_scalar_type(int(every.max())))
+    source = np.repeat(np.arange(len(shards), dtype=np.min_scalar_type(len(shards))), [len(s) for s in shards])
+    group, before, new = np.zeros(len(source), dtype=np.int32), np.empty_like(every), np.zeros(len(source), dtype=bool)
+    for _ in range(length // STEP):
+        # Within a shard the order is final, so the next bytes of a shard are the next of its transform.
+        before[np.argsort(source, kind="stable")] = every
         order = np.argsort(before, kind="stable")
-        source, group, before = source[order], group[order], before[order]
-        new = np.r_[False, (before[1:] != before[:-1]) | (group[1:] != group[:-1])]
-        group = np.cumsum(new, dtype=np.int32)
+        source, group, ranked = source[order], group[order], before[order]
+        new[1:] = (ranked[1:] != ranked[:-1]) | (group[1:] != group[:-1])
+        np.cumsum(new, out=group)
     return source, group
 
 
@@ -255,13 +269,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     copy = F.xxhash64(text).alias("copy")
     rows = docs.select(F.xxhash64(key, text).alias("owner"), F.col(key).alias("id"), F.col(text).alias("text"), copy)
     sizes = rows.select("copy", "id", "owner", F.octet_length("text").cast("long").alias("end")).where(F.col("end") >= LENGTH)
-    firsts = sizes.groupBy("copy").agg(F.min(F.struct("id", "owner")).alias("first"), F.count("*").alias("times")).checkpoint()
+    firsts = stored(sizes.groupBy("copy").agg(F.min(F.struct("id", "owner")).alias("first"), F.count("*").alias("times")))
     again = sizes.join(firsts.where("times > 1"), "copy").where("owner <> first.owner").select("owner", F.lit(0).cast("long").alias("start"), "end")
 
     anchors = firsts.join(_shared_anchors(rows), "copy", "left").select("first.owner", "anchors")
-    segments = _segments(rows.join(anchors, "owner")).checkpoint()
+    segments = stored(_segments(rows.join(anchors, "owner")))
     place = F.struct("id", "owner", "start", "end")
-    distinct = segments.groupBy("anchor", "same").agg(F.min(place).alias("first"), F.count("*").alias("times")).checkpoint()
+    distinct = stored(segments.groupBy("anchor", "same").agg(F.min(place).alias("first"), F.count("*").alias("times")))
     repeated = distinct.where("times > 1").select("anchor", "same", "first")
     copies = segments.join(repeated, ["anchor", "same"]).withColumn("place", place).where("place <> first").select("owner", "start", "end")
     several = distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")

@@ -129,7 +129,9 @@ def restate_late_changes(spark: SparkSession, path: str, target: DataFrame, *fol
 
     One row per date, NULL being one: old_rows, new_rows, and old_net, new_net over
     rows that are known not to be void. Other dates are left as they are stored.
+    The target is computed once, for the comparison and for the dates written.
     """
+    target = sinks.stage(target, "target")
     stored = sinks.read_stored(spark, path, target.schema)
     sold = F.when(F.col("is_voided") == F.lit(False), F.col("net_price"))
     nets = [F.coalesce(f"{side}_net", F.lit(0)).cast(TOTAL).alias(f"{side}_net") for side in ("old", "new")]
@@ -137,10 +139,9 @@ def restate_late_changes(spark: SparkSession, path: str, target: DataFrame, *fol
     found = sinks.stage(found, "late-changes")
     dates = [r.date_key for r in found.select("date_key").collect()]
     if dates:
-        rows = sinks.stage(target.where(incremental.in_values("date_key", dates)), "restated")
         for table in followers:
             table.will_change(dates)
-        sinks.replace_partitions(rows, path, dates)
+        sinks.replace_partitions(target.where(incremental.in_values("date_key", dates)), path, dates, derived=models.derived_columns())
     for table in followers:
         table.catch_up(sinks.read_stored(spark, path, target.schema))
     return found

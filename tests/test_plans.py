@@ -4,6 +4,7 @@ import datetime as dt
 
 from tillstar.plans import checks, context, maintenance, models, sales_reports
 from tillstar.operators import quality
+from tillstar.sources import sinks
 
 
 def plan_text(df) -> str:
@@ -110,3 +111,26 @@ def test_stable_warehouse_folder_is_replaced_on_rerun(spark, sf0001, scratch):
         assert validation.validate_order_lines(spark, sf0001).count() == lines
     finally:
         spark.conf.unset(WAREHOUSE_CONF)
+
+
+def test_derived_fact_columns_follow_from_the_shuffled_ones(spark):
+    rows = [("S1", "2.00", "1.25"), ("S2", "0.00", "0.50"), (None, "-3.10", None), ("S1", None, "4.00")]
+    lines = spark.createDataFrame(rows, "item_selection_id string, net string, cost string")
+    enriched = lines.selectExpr(
+        "item_selection_id", "'O1' as order_id", "date'2026-07-01' as export_date", "timestamp_ntz'2026-07-01 10:00:00' as sent_at", "'I1' as item_id",
+        "'h' as v_item_history_key", "'v' as v_vendor_key", "'c' as v_category_key", "cast(cost as decimal(10,2)) as v_cost", "3 as qty",
+        "cast(net as decimal(10,2)) as gross_price", "cast(0 as decimal(10,2)) as discount", "cast(net as decimal(10,2)) as net_price", "false as is_voided",
+    )
+    fact = models.fact_from_enriched(enriched)
+    derived = models.derived_columns()
+    again = fact.drop(*derived).withColumns(derived).select(*fact.columns)
+    assert [f.dataType for f in again.schema] == [f.dataType for f in fact.schema]
+    assert sorted(again.collect(), key=str) == sorted(fact.collect(), key=str)
+    laid_out = optimized_text(sinks._layout(fact, "date_key", ("category_key",), derived))
+    assert "md5" in laid_out.split("RebalancePartitions")[0] and "md5" not in laid_out.split("RebalancePartitions")[1]
+
+
+def test_feed_jobs_bound_what_one_task_takes(spark, sf0001):
+    context.feeds(spark, sf0001)
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        assert spark.conf.get(name) == "16m"

@@ -229,6 +229,15 @@ def test_lines_with_one_changed_word_are_found(spark):
     assert sum(got[k] for k in range(1, 800, 2)) >= 0.97 * 400
 
 
+def test_long_lines_of_common_syllables_do_not_meet(spark):
+    # Invented lines, which have nothing in common but their syllables.
+    rng = random.Random(7)
+    syllables = ["".join(rng.choices("abcdefghijklmnoprstu", k=rng.randint(2, 4))) + rng.choice(["", "", " "]) for _ in range(30)]
+    rows = [("".join(rng.choices(syllables, k=300)),) for _ in range(2000)]
+    meet = line_dedup._meetings(spark.createDataFrame(rows, "text string"))
+    assert meet.count() < 2000
+
+
 def test_reworded_questions_are_found(spark):
     # The question and its variants are invented for the test.
     item = "a farmer called Anna sells 12 eggs to Bert and then Anna gives 12 more eggs away before noon, how many remain"
